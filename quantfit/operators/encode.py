@@ -52,7 +52,7 @@ def cumulative_share(counts: DataFrame) -> DataFrame:
     )
 
 
-def top_levels(counts: DataFrame, keep_top=None, min_share: float = MIN_LEVEL_SHARE) -> DataFrame:
+def top_levels(counts: DataFrame, keep_top=None, min_share: float = MIN_LEVEL_SHARE, columns=None) -> DataFrame:
     """Mark the levels that keep their own indicator.
 
     A level is kept when its cumulative share (most frequent first) is at most
@@ -62,7 +62,8 @@ def top_levels(counts: DataFrame, keep_top=None, min_share: float = MIN_LEVEL_SH
     """
     ranked = cumulative_share(counts)
     spec = keep_top or {}
-    columns = [r[0] for r in counts.select("column_name").distinct().collect()]
+    if columns is None:
+        columns = [r[0] for r in counts.select("column_name").distinct().collect()]
     threshold = F.lit(None).cast("double")
     for c in columns:
         value = spec.get(c, keep_top_for(c)) if isinstance(spec, dict) else float(spec)
@@ -139,39 +140,57 @@ def _bounded_collect(df: DataFrame, limit: int, what: str):
     return rows
 
 
-def encoding_from_dictionary(dictionary: DataFrame, columns, drop_baseline: bool = True) -> Encoding:
-    """Build an Encoding from a dictionary table (``column_name, level, kept, position``).
+def encoding_from_rows(rows, columns, drop_baseline: bool = True) -> Encoding:
+    """Build an Encoding from dictionary rows (``column_name, level, kept, position``).
 
-    Only kept levels are read; the greatest position of a column is its baseline.
-    Repeated rows are read once.
+    Only kept levels count; the greatest position of a column is its baseline.
     """
-    rows = _bounded_collect(
-        dictionary.filter(F.col("kept") & F.col("column_name").isin(list(columns)))
-        .select("column_name", "level", "position").distinct(),
-        INLINE_LEVEL_LIMIT, "level dictionary",
-    )
-    kept: dict[str, list[str]] = {c: [] for c in columns}
-    order: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
+    wanted = set(columns)
+    kept: dict[str, set] = {c: set() for c in columns}
+    order: dict[str, dict] = {c: {} for c in columns}
     for r in rows:
-        if r["level"] is None:
+        c, level = r["column_name"], r["level"]
+        if c not in wanted or not r["kept"] or level is None:
             continue
-        if r["level"] != OTHER_LEVEL:
-            kept[r["column_name"]].append(r["level"])
+        if level != OTHER_LEVEL:
+            kept[c].add(level)
         if r["position"] is not None:
-            order[r["column_name"]].append((r["position"], r["level"]))
+            order[c][level] = r["position"]
     return Encoding(
         columns=tuple(columns),
         kept={c: tuple(sorted(v)) for c, v in kept.items()},
-        order={c: tuple(lv for _, lv in sorted(v)) for c, v in order.items()},
+        order={c: tuple(lv for lv, _ in sorted(v.items(), key=lambda kv: (kv[1], kv[0]))) for c, v in order.items()},
         drop_baseline=drop_baseline,
     )
 
 
+def encoding_from_dictionary(dictionary: DataFrame, columns, drop_baseline: bool = True) -> Encoding:
+    """Build an Encoding from a dictionary table; repeated rows are read once."""
+    rows = _bounded_collect(
+        dictionary.filter(F.col("kept") & F.col("column_name").isin(list(columns)))
+        .select("column_name", "level", "kept", "position").distinct(),
+        INLINE_LEVEL_LIMIT, "level dictionary",
+    )
+    return encoding_from_rows(rows, columns, drop_baseline)
+
+
 def learn_encoding(df: DataFrame, columns, keep_top=None, drop_baseline: bool = True):
-    """Learn levels on ``df``; returns (dictionary DataFrame, Encoding)."""
-    decided = top_levels(level_counts(df, columns), keep_top)
-    dictionary = level_dictionary(decided)
-    return dictionary, encoding_from_dictionary(dictionary, columns, drop_baseline)
+    """Learn levels on ``df``; returns (dictionary DataFrame, Encoding).
+
+    The rows are scanned once for the counts; the ranking windows run over the
+    persisted counts, and the dictionary (one row per seen level) comes back
+    as a small local table, so later saves and lookups never rescan the rows.
+    """
+    from quantfit.sources.stores import LEVELS_SCHEMA
+
+    counts = level_counts(df, columns).persist()
+    try:
+        decided = top_levels(counts, keep_top, columns=list(columns))
+        rows = _bounded_collect(level_dictionary(decided), 10 * INLINE_LEVEL_LIMIT, "level dictionary")
+    finally:
+        counts.unpersist()
+    dictionary = df.sparkSession.createDataFrame([tuple(r) for r in rows], LEVELS_SCHEMA)
+    return dictionary, encoding_from_rows(rows, columns, drop_baseline)
 
 
 def lumped(c: Column, kept_levels) -> Column:

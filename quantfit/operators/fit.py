@@ -199,8 +199,9 @@ def one_step(design: DataFrame, p: int, taus, beta0: dict, h: dict, names=None,
 def p_values(beta: np.ndarray, var: np.ndarray, df_resid: float) -> list:
     out = []
     for b, v in zip(beta, var):
-        se = math.sqrt(v) if v is not None and v >= 0 else float("nan")
-        out.append(t_two_sided_p(b / se, df_resid) if se > 0 else None)
+        se = math.sqrt(float(v)) if v is not None and v >= 0 else float("nan")
+        pv = t_two_sided_p(float(b) / se, float(df_resid)) if se > 0 else None
+        out.append(float(pv) if pv is not None else None)
     return out
 
 

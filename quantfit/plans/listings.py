@@ -52,7 +52,8 @@ def level_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which levels keep their own indicator: cumulative share within keep_top, or a tenth of rows."""
-    decided = enc.top_levels(enc.level_counts(_rows(spark, data_dir), CATEGORICAL_PREDICTORS))
+    decided = enc.top_levels(enc.level_counts(_rows(spark, data_dir), CATEGORICAL_PREDICTORS),
+                             columns=CATEGORICAL_PREDICTORS)
     return decided.select("column_name", "level", "n", "rank", "share", "cum_share", "keep_top", "kept")
 
 
@@ -69,14 +70,16 @@ def lump_rare_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoding order of each column's levels after lumping; the last one is the baseline."""
-    decided = enc.top_levels(enc.level_counts(_rows(spark, data_dir), CATEGORICAL_PREDICTORS))
+    decided = enc.top_levels(enc.level_counts(_rows(spark, data_dir), CATEGORICAL_PREDICTORS),
+                             columns=CATEGORICAL_PREDICTORS)
     return enc.level_index(decided).select("column_name", "level", F.col("n").cast("long").alias("n"),
                                            "position", "baseline")
 
 
 def level_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the level dictionary, save it, and return it as loaded back from the saved table."""
-    decided = enc.top_levels(enc.level_counts(_rows(spark, data_dir), CATEGORICAL_PREDICTORS))
+    decided = enc.top_levels(enc.level_counts(_rows(spark, data_dir), CATEGORICAL_PREDICTORS),
+                             columns=CATEGORICAL_PREDICTORS)
     path = stores.save_levels(enc.level_dictionary(decided), out_dir or scratch_path(spark, "levels"))
     return stores.load_levels(spark, path)
 

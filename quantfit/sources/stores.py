@@ -23,7 +23,7 @@ LEVELS_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()),
 ])
 
-MODEL_TABLES = ("coefficients", "covariance", "pilot", "stats", "terms", "levels", "summary")
+MODEL_TABLES = ("coefficients", "covariance", "stats", "levels")
 
 
 def save_stats(stats: DataFrame, path: str) -> str:
