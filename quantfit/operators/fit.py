@@ -335,3 +335,37 @@ def _solve_with_tau(rows: DataFrame, p: int, keys, names) -> DataFrame:
         return pd.DataFrame([row], columns=schema.names)
 
     return rows.groupBy(*keys, "tau").applyInPandas(solve, schema)
+
+
+def grouped_one_step(design: DataFrame, p: int, taus, coef: DataFrame, by) -> DataFrame:
+    """One update per group: ``coef`` holds (by..., tau, beta, h); returns (by..., tau, beta1, f0).
+
+    The sums are one grouped pass over the rows (coefficients joined by group);
+    each group's p x p solve then runs in an executor task, so the number of
+    groups never loads the driver.
+    """
+    by = list(by)
+    taus = [float(t) for t in taus]
+    sums = S.grouped_sufficient_sums(design, p, taus, coef, by)
+    schema = T.StructType([design.schema[c] for c in by] + [
+        T.StructField("tau", T.DoubleType()), T.StructField("beta1", T.ArrayType(T.DoubleType())),
+        T.StructField("f0", T.DoubleType()), T.StructField("error", T.StringType())])
+
+    def update(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame([], columns=schema.names)
+        key = {c: left[c].iloc[0] for c in by}
+        u = S.unpack(left.to_dict("records"), p, taus)
+        out = []
+        for rec in right.to_dict("records"):
+            t = float(rec["tau"])
+            row = dict(key, tau=t, beta1=None, f0=None, error=None)
+            try:
+                b1, f0 = update_from_sums(u, np.asarray(rec["beta"], float), t, float(rec["h"]))
+                row.update(beta1=list(map(float, b1)), f0=float(f0))
+            except (SingularDesignError, ValueError, np.linalg.LinAlgError) as e:
+                row["error"] = str(e)
+            out.append(row)
+        return pd.DataFrame(out, columns=schema.names)
+
+    return sums.groupBy(*by).cogroup(coef.groupBy(*by)).applyInPandas(update, schema)

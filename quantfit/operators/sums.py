@@ -237,12 +237,12 @@ def unpack(rows, p: int, taus) -> dict:
         if q == "n":
             out["n"] = v
         elif q == "gram":
-            G[i, j] = v
-            G[j, i] = v
+            G[int(i), int(j)] = v
+            G[int(j), int(i)] = v
         elif q == "score":
-            out["score"].setdefault(t, np.zeros(p))[i] = v
+            out["score"].setdefault(float(t), np.zeros(p))[int(i)] = v
         else:
-            out[q][t] = v
+            out[q][float(t)] = v
     return out
 
 

@@ -207,3 +207,122 @@ def approx_distinct_vins_by_make(spark: SparkSession, data_dir: str) -> DataFram
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("vin", rsd=0.01).alias("distinct_vins"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over tables as views)
+
+_MODEL_ROWS_CTE = """
+with complete as (
+  select listing_id, price, back_legroom, city_fuel_economy, daysonmarket, engine_displacement, front_legroom,
+         fuel_tank_volume, height, highway_fuel_economy, horsepower, length, mileage, seller_rating, wheelbase,
+         width, year, body_type, engine_cylinders, exterior_color, franchise_dealer, fuel_type, has_accidents,
+         interior_color, isCab, make_name, maximum_seating, owner_count, transmission_display, wheel_system
+  from listings
+  where price is not null and not isnan(price)
+    and back_legroom is not null and not isnan(back_legroom)
+    and city_fuel_economy is not null and not isnan(city_fuel_economy)
+    and daysonmarket is not null and not isnan(daysonmarket)
+    and engine_displacement is not null and not isnan(engine_displacement)
+    and front_legroom is not null and not isnan(front_legroom)
+    and fuel_tank_volume is not null and not isnan(fuel_tank_volume)
+    and height is not null and not isnan(height)
+    and highway_fuel_economy is not null and not isnan(highway_fuel_economy)
+    and horsepower is not null and not isnan(horsepower)
+    and length is not null and not isnan(length)
+    and mileage is not null and not isnan(mileage)
+    and seller_rating is not null and not isnan(seller_rating)
+    and wheelbase is not null and not isnan(wheelbase)
+    and width is not null and not isnan(width)
+    and year is not null and not isnan(year)
+    and body_type is not null and engine_cylinders is not null and exterior_color is not null
+    and franchise_dealer is not null and fuel_type is not null and has_accidents is not null
+    and interior_color is not null and isCab is not null and make_name is not null
+    and maximum_seating is not null and not isnan(maximum_seating)
+    and owner_count is not null and not isnan(owner_count)
+    and transmission_display is not null and wheel_system is not null
+),
+model as (select *, ln(price) as y from complete where price > 0)
+"""
+
+COMPLETE_MODEL_ROWS_SQL = _MODEL_ROWS_CTE + "select * from complete"
+
+LOG_PRICE_SQL = _MODEL_ROWS_CTE + "select listing_id, price, y from model"
+
+_LEVELS_CTE = _MODEL_ROWS_CTE + """,
+levels as (
+  select column_name, level, count(*)::bigint as n from (
+    select 'body_type' as column_name, body_type as level from model union all
+    select 'engine_cylinders', engine_cylinders from model union all
+    select 'exterior_color', exterior_color from model union all
+    select 'franchise_dealer', franchise_dealer from model union all
+    select 'fuel_type', fuel_type from model union all
+    select 'has_accidents', has_accidents from model union all
+    select 'interior_color', interior_color from model union all
+    select 'isCab', isCab from model union all
+    select 'make_name', make_name from model union all
+    select 'maximum_seating', cast(maximum_seating as varchar) from model union all
+    select 'owner_count', cast(owner_count as varchar) from model union all
+    select 'transmission_display', transmission_display from model union all
+    select 'wheel_system', wheel_system from model
+  ) group by all
+)
+"""
+
+LEVEL_COUNTS_SQL = _LEVELS_CTE + "select column_name, level, n from levels"
+
+LEVEL_CUMULATIVE_SHARE_SQL = _LEVELS_CTE + """
+select column_name, level, n,
+       cast(row_number() over w as integer) as rank,
+       cast(sum(n) over (w rows between unbounded preceding and current row) as bigint) as running_n,
+       sum(n) over (w rows between unbounded preceding and current row) / sum(n) over (partition by column_name)
+         as cum_share
+from levels
+window w as (partition by column_name order by n desc, level asc)
+"""
+
+_PROFILE_COLS = ("price", *NUMERIC_PREDICTORS)
+
+COLUMN_PROFILE_SQL = _MODEL_ROWS_CTE + " union all ".join(
+    f"select '{c}' as column_name, count({c})::bigint as n, avg({c}) as mean, stddev_samp({c}) as stddev, "
+    f"min({c})::double as min, max({c})::double as max from model"
+    for c in _PROFILE_COLS
+)
+
+PRICE_SHAPE_MOMENTS_SQL = _MODEL_ROWS_CTE + """,
+m as (select 'price' as scale, price as v from model union all select 'log_price', y from model),
+c as (select scale, v - avg(v) over (partition by scale) as d from m)
+select scale, count(*)::bigint as n,
+       avg(d * d * d) / pow(avg(d * d), 1.5) as skewness,
+       avg(d * d * d * d) / pow(avg(d * d), 2) as kurtosis
+from c group by scale
+"""
+
+PRICE_HISTOGRAM_SQL = _MODEL_ROWS_CTE + """,
+r as (select min(price) as lo, max(price) as hi, (max(price) - min(price)) / 500 as w from model),
+b as (select least(greatest(cast(ceil((price - lo) / w) as integer), 1), 500) as bin from model, r),
+g as (select range::integer as bin from range(1, 501))
+select g.bin, lo + (g.bin - 1) * w as lower, lo + g.bin * w as upper, count(b.bin)::bigint as n
+from g cross join r left join b on b.bin = g.bin
+group by g.bin, lo, w order by g.bin
+"""
+
+SYSTEMATIC_SHARDS_SQL = _MODEL_ROWS_CTE + """,
+c as (select count(*) as n, cast(ceil(count(*) / 10000.0) as bigint) as k from model)
+select range::bigint as shard, cast(ceil((n - range) / k) as bigint) as n_rows
+from c, range(0, (select k from c))
+"""
+
+PILOT_BERNOULLI_SAMPLE_SQL = _MODEL_ROWS_CTE + """,
+h as (select listing_id, ('0x' || substr(md5(concat_ws('|', '42', listing_id)), 1, 8))::bigint / 4294967296.0 as u
+      from model)
+select listing_id, u from h where u < 0.01
+"""
+
+STATS_DRIFT_SQL = _MODEL_ROWS_CTE + """,
+now as (""" + " union all ".join(
+    f"select '{c}' as column_name, count({c})::bigint as n, avg({c}) as mean, stddev_samp({c}) as stddev from model"
+    for c in _PROFILE_COLS) + """)
+select coalesce(a.column_name, b.column_name) as column_name, a.n as n_now, b.n as n_saved,
+       (a.mean - b.mean) / b.stddev as mean_shift, a.stddev / b.stddev as sd_ratio
+from now a full outer join saved_stats b on a.column_name = b.column_name
+"""

@@ -43,3 +43,16 @@ def listings_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | No
     """Write the listings as a headed CSV folder and read them back by the declared schema."""
     path = write_csv(table(spark, data_dir, "listings"), out_dir or scratch_path(spark, "listings_csv"))
     return read_typed_csv(spark, path, LISTINGS_SCHEMA)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DEALER_PRICE_QUANTILES_SQL = """
+with priced as (select sp_id, price from listings where price is not null and not isnan(price) and price > 0),
+ranked as (select sp_id, price, row_number() over (partition by sp_id order by price) as rn,
+                  count(*) over (partition by sp_id) as n from priced)
+select sp_id, any_value(n)::bigint as n,
+       min(price) filter (where rn >= ceil(0.5 * n)) as median_price,
+       min(price) filter (where rn >= ceil(0.9 * n)) as p90_price
+from ranked group by sp_id
+"""
