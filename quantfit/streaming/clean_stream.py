@@ -20,7 +20,8 @@ from quantfit.sources import exports as ex
 def start_clean_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                        files_per_batch: int = 1, available_now: bool = True, glob: str | None = None):
     """Start the cleaning stream; returns the ``StreamingQuery``."""
-    reader = spark.readStream.schema(EXPORT_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = (spark.readStream.schema(EXPORT_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+              .option("recursiveFileLookup", "true"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     lines = reader.parquet(source)

@@ -32,7 +32,8 @@ def running_sums(rows: DataFrame, p: int, taus, beta, h) -> DataFrame:
 
 def start_sums_stream(spark: SparkSession, source: str, spec: DesignSpec, taus, beta, h: float,
                       out_dir: str, checkpoint: str, files_per_batch: int = 1, glob: str | None = None):
-    reader = spark.readStream.schema(LISTINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = (spark.readStream.schema(LISTINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+              .option("recursiveFileLookup", "true"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     listings = reader.parquet(source)
