@@ -226,10 +226,13 @@ def _array_sums(df: DataFrame, keys, p: int) -> DataFrame:
 
 
 def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: int = 12,
-               band_budget: int = 5_000_000) -> DataFrame:
+               band_budget: int = 5_000_000, start: dict | None = None) -> DataFrame:
     """Exact quantile regression over all rows, per group and level.
 
     Returns ``(by..., tau, n, beta, loss_sum, loss_mean, below, at_or_below, rounds)``.
+    ``start`` ({tau: beta}, ungrouped fits only) replaces the internal pilot as the
+    line the band is centred on; a good start (such as a one-step fit) narrows
+    nothing but saves the pilot pass.
     Only rows inside each group's band (about ``3 (n p)^(2/3)`` of them) are ever
     gathered into a task; every other row contributes through two summed rows.
     """
@@ -246,8 +249,12 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
     m = F.greatest(F.lit(20.0 * p), F.sqrt("n_g") * F.log(F.col("n_g") + 1.0) * 2.0)
     pilot_rows = base.join(counts, keys).filter(u < m / F.col("n_g")).select(*keys, "y", "x")
     zeros = F.array(*[F.lit(0.0) for _ in range(p)])
-    pilot = exact_fits(pilot_rows, p, taus, keys, names).select(
-        *keys, "tau", F.coalesce("beta", zeros).alias("beta"))
+    if start is not None and not by:
+        pilot = spark.createDataFrame([(0, float(t), [float(b) for b in start[t]]) for t in taus],
+                                      "_g int, tau double, beta array<double>")
+    else:
+        pilot = exact_fits(pilot_rows, p, taus, keys, names).select(
+            *keys, "tau", F.coalesce("beta", zeros).alias("beta"))
     rows = base.withColumn("tau", F.explode(F.array(*[F.lit(t) for t in taus])))
     with_r = rows.join(pilot, keys + ["tau"]).withColumn("r0", F.col("y") - _dot(p)).drop("beta")
     fracs = sorted({round(min(1.0, max(0.0, t + s * d)), 6) for t in taus for d in _BAND_GRID for s in (-1, 1)})
@@ -300,7 +307,10 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
                 F.sum(wrong.cast("long")).alias("wrong"),
                 F.sum((F.col("side") == 0).cast("long")).alias("band_n"),
             ).join(solved, keys + ["tau"]).withColumn("rounds", F.lit(round_no))
-            # Small (one row per group and level); written out to cut the round's lineage.
+            # Small (one row per group and level): cached, then written out to cut the
+            # round's lineage so the result survives the release of the round's tables.
+            stats = stats.persist()
+            held.append(stats)
             stats = stats.checkpoint(eager=True)
             n_wrong, widest = stats.agg(F.sum("wrong"), F.max("band_n")).first()
             if not n_wrong:

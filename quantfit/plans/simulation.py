@@ -197,7 +197,9 @@ def comparison(spark: SparkSession, draws: DataFrame) -> DataFrame:
         kinds = F.array(F.lit("stored"), F.lit("sorted"))
         every = (free.withColumn("order_kind", F.explode(kinds))
                  .unionByName(shots.withColumn("method", F.lit("one_shot"))))
-        every = every.checkpoint(eager=True)
+        cached = every.persist()
+        every = cached.checkpoint(eager=True)
+        cached.unpersist()
         packed = every.groupBy("rep").agg(F.collect_list(F.struct("order_kind", "tau", "method", "beta")).alias("fits"))
         scored = rows.join(packed, "rep").select("rep", "y", "x", F.inline("fits"))
         fitted = sum((F.col("x")[k] * F.col("beta")[k] for k in range(1, p)), F.col("x")[0] * F.col("beta")[0])
@@ -208,7 +210,10 @@ def comparison(spark: SparkSession, draws: DataFrame) -> DataFrame:
         out = every.join(losses, ["rep", "order_kind", "tau", "method"]).select(
             "rep", "order_kind", "tau", "method", F.posexplode("beta").alias("k", "beta"), "loss")
         result = out.select("rep", "order_kind", "tau", "method", F.get(names, F.col("k")).alias("term"),
-                            "beta", "loss").checkpoint(eager=True)
+                            "beta", "loss").persist()
+        final = result.checkpoint(eager=True)
+        result.unpersist()
+        result = final
         pil.unpersist()
     finally:
         rows.unpersist()
