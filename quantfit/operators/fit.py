@@ -219,6 +219,9 @@ def _dot(p: int):
 
 def _array_sums(df: DataFrame, keys, p: int) -> DataFrame:
     """Element-wise sums of x per key, partially aggregated before the shuffle."""
+    if p <= S.NATIVE_SUM_LIMIT * 4:
+        sums = df.groupBy(*keys).agg(*[F.sum(F.col("x")[k]).alias(f"_s{k}") for k in range(p)])
+        return sums.select(*keys, F.array(*[F.col(f"_s{k}") for k in range(p)]).alias("x"))
     exploded = df.select(*keys, F.posexplode("x").alias("pos", "v"))
     per = exploded.groupBy(*keys, "pos").agg(F.sum("v").alias("v"))
     arr = per.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("s"))
@@ -259,7 +262,7 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
     with_r = rows.join(pilot, keys + ["tau"]).withColumn("r0", F.col("y") - _dot(p)).drop("beta")
     fracs = sorted({round(min(1.0, max(0.0, t + s * d)), 6) for t in taus for d in _BAND_GRID for s in (-1, 1)})
     qs = with_r.groupBy(*keys, "tau").agg(
-        F.percentile_approx("r0", fracs, 100000).alias("q")).join(counts, keys)
+        F.count(F.lit(1)).alias("n_g"), F.percentile_approx("r0", fracs, 20000).alias("q"))
     # Band edges per group and level, chosen in Spark: the narrowest grid width whose
     # two-sided band holds about 3 (n p)^(2/3) rows; small groups keep every row.
     want = F.least(F.col("n_g").cast("double"), F.lit(3.0) * F.pow(F.col("n_g") * F.lit(float(p)), 2.0 / 3.0))
@@ -285,6 +288,7 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
     side = (F.when(F.col("lo").isNotNull() & (F.col("r0") < F.col("lo")), F.lit(-1))
             .when(F.col("hi").isNotNull() & (F.col("r0") > F.col("hi")), F.lit(1)).otherwise(F.lit(0)))
     data = with_r.join(bands, keys + ["tau"]).select(*keys, "tau", "y", "x", side.alias("side")).persist()
+    data.count()
     checkpoint_root(spark)
     held = [data]
     try:
@@ -379,3 +383,23 @@ def grouped_one_step(design: DataFrame, p: int, taus, coef: DataFrame, by) -> Da
         return pd.DataFrame(out, columns=schema.names)
 
     return sums.groupBy(*by).cogroup(coef.groupBy(*by)).applyInPandas(update, schema)
+
+
+def fit_groups(df: DataFrame, p: int, taus, by, names=None, task_rows: int = 200_000) -> DataFrame:
+    """Exact fit per group whatever the group sizes: (by..., tau, n, beta, loss).
+
+    Groups of at most ``task_rows`` rows are solved in one task each; larger
+    groups (a hot shard or replicate) go through :func:`global_fit`, whose band
+    keeps every task bounded. Singular groups get ``beta = null``.
+    """
+    by = list(by)
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    big_keys = sizes.filter(F.col("_n") > task_rows).select(*by)
+    if big_keys.limit(1).count() == 0:
+        return exact_fits(df, p, taus, by, names).select(*by, "tau", "n", "beta", "loss")
+    small = df.join(sizes.filter(F.col("_n") <= task_rows).select(*by), by)
+    large = df.join(big_keys, by)
+    small_fits = exact_fits(small, p, taus, by, names).select(*by, "tau", "n", "beta", "loss")
+    large_fits = global_fit(large, p, taus, by=by, names=names).select(
+        *by, "tau", "n", "beta", F.col("loss_sum").alias("loss"))
+    return small_fits.unionByName(large_fits)

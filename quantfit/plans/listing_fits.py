@@ -67,13 +67,13 @@ def _listings(spark, data_dir):
 def prepared_design(spark: SparkSession, listings: DataFrame, saved_stats: DataFrame | None = None,
                     saved_levels: DataFrame | None = None, categorical=CATEGORICAL_PREDICTORS):
     """Model rows, learned (or saved) spec, and the persisted design ``(listing_id, u, y, x)``."""
-    rows = model_rows(listings)
+    rows = spread(model_rows(listings))
     stats = prof.stats_by_name(saved_stats) if saved_stats is not None else None
     encoding = (enc.encoding_from_dictionary(saved_levels, categorical)
                 if saved_levels is not None else None)
     spec, stats_df, dictionary = learn_spec(rows, categorical=categorical, stats=stats, encoding=encoding)
     d = design(rows, spec, keep=("listing_id",))
-    d = spread(d.withColumn("u", key_uniform(PILOT_SEED, "listing_id"))).persist()
+    d = d.withColumn("u", key_uniform(PILOT_SEED, "listing_id")).persist()
     return rows, spec, stats_df, dictionary, d
 
 

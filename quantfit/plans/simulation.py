@@ -148,7 +148,7 @@ def pilot_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def shard_fits(draws: DataFrame) -> DataFrame:
     rows = design_rows(draws).join(blocks(draws), ["obs_id", "rep"])
-    return qf.exact_fits(rows.select("rep", "order_kind", "shard", "y", "x"), len(TERMS), TAUS3,
+    return qf.fit_groups(rows.select("rep", "order_kind", "shard", "y", "x"), len(TERMS), TAUS3,
                          by=["rep", "order_kind", "shard"], names=TERMS)
 
 
@@ -164,7 +164,7 @@ def one_shot_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Unweighted mean of exact shard fits, per rep and order; per-shard fits kept in a side table."""
     per_shard = shard_fits(_draws(spark, data_dir))
     out = out_dir or scratch_path(spark, "one_shot_fit")
-    per_shard.select("rep", "order_kind", "shard", "tau", "n", "beta", "loss", "error") \
+    per_shard.select("rep", "order_kind", "shard", "tau", "n", "beta", "loss") \
         .write.mode("errorifexists").parquet(f"{out}/shards")
     _average_shards(spark.read.parquet(f"{out}/shards")).drop("k") \
         .write.mode("errorifexists").parquet(f"{out}/averages")

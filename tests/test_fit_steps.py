@@ -79,3 +79,20 @@ def test_t_p_values():
     assert t_two_sided_p(0.0, 10) == pytest.approx(1.0)
     assert t_two_sided_p(2.228138851986, 10) == pytest.approx(0.05, abs=1e-9)
     assert t_two_sided_p(1.959963984540, 1e7) == pytest.approx(0.05, abs=1e-6)
+
+
+def test_fit_groups_sends_large_groups_through_the_banded_fit(spark):
+    from quantfit.operators.solver import check_loss, solve_quantile
+
+    rng = np.random.default_rng(2)
+    rows, data = [], {}
+    for g, n in {"big": 3000, "small": 40}.items():
+        X = np.column_stack([np.ones(n), rng.normal(size=n)])
+        y = X @ [0.5, 1.0] + rng.standard_cauchy(n)
+        data[g] = (X, y)
+        rows += [(g, float(b), list(map(float, a))) for a, b in zip(X, y)]
+    d = spark.createDataFrame(rows, "g string, y double, x array<double>")
+    out = {(r["g"], r["tau"]): r for r in qf.fit_groups(d, 2, [0.5], ["g"], task_rows=500).collect()}
+    for g, (X, y) in data.items():
+        _, r = solve_quantile(X, y, 0.5)
+        assert out[(g, 0.5)]["loss"] == pytest.approx(check_loss(r, 0.5).sum(), rel=1e-9)
