@@ -71,3 +71,29 @@ def listing_design(listings: DataFrame, keep_top=None, stats=None, encoding=None
     spec, stats_df, dictionary = learn_spec(rows, categorical=categorical, keep_top=keep_top,
                                             stats=stats, encoding=encoding)
     return design(rows, spec, keep=keep), spec, stats_df, dictionary
+
+
+def expand_array(df: DataFrame, column: str, names=None, size: int | None = None, keep=()) -> DataFrame:
+    """Turn an array (or ML vector) column into one named column per element.
+
+    ``names`` default to ``<column>_<i>``; a vector column is converted with
+    ``vector_to_array`` first, so both dense and sparse vectors work.
+    """
+    from pyspark.ml.linalg import VectorUDT
+
+    col = F.col(column)
+    if isinstance(df.schema[column].dataType, VectorUDT):
+        from pyspark.ml.functions import vector_to_array
+
+        col = vector_to_array(col)
+    if names is None:
+        if size is None:
+            raise ValueError("give the element names or the array size")
+        names = [f"{column}_{i}" for i in range(size)]
+    return df.select(*keep, *[F.get(col, i).alias(str(n)) for i, n in enumerate(names)])
+
+
+def residuals(d: DataFrame, beta, keep=("listing_id",)) -> DataFrame:
+    """Fitted value ``x'beta`` and residual ``y - x'beta`` for every design row."""
+    fitted = sum((F.col("x")[k] * F.lit(float(b)) for k, b in enumerate(beta) if b != 0.0), F.lit(0.0))
+    return d.select(*keep, "y", fitted.alias("fitted"), (F.col("y") - fitted).alias("residual"))

@@ -31,7 +31,7 @@ from quantfit.operators import encode as enc
 from quantfit.operators import fit as qf
 from quantfit.operators import profile as prof
 from quantfit.operators import sums as S
-from quantfit.operators.design import DesignSpec, design, learn_spec
+from quantfit.operators.design import DesignSpec, design, learn_spec, residuals
 from quantfit.operators.model_rows import model_rows
 from quantfit.operators.sampling import pilot_size, positions, smallest_by
 from quantfit.operators.solver import SingularDesignError
@@ -87,9 +87,7 @@ def fitted_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model_rows(_listings(spark, data_dir))
     spec, _, _ = learn_spec(rows)
     beta = given_start(spec.terms)
-    d = design(rows, spec)
-    fitted = sum((F.col("x")[k] * F.lit(float(b)) for k, b in enumerate(beta) if b != 0.0), F.lit(0.0))
-    return d.select("listing_id", "y", fitted.alias("fitted"), (F.col("y") - fitted).alias("residual"))
+    return residuals(design(rows, spec), beta)
 
 
 def _sums(spark, data_dir, taus, gram=True, h=GIVEN_H):

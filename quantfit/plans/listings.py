@@ -326,3 +326,100 @@ select coalesce(a.column_name, b.column_name) as column_name, a.n as n_now, b.n
        (a.mean - b.mean) / b.stddev as mean_shift, a.stddev / b.stddev as sd_ratio
 from now a full outer join saved_stats b on a.column_name = b.column_name
 """
+
+_DECIDED_CTE = _LEVELS_CTE + """,
+ranked as (
+  select column_name, level, n,
+         cast(row_number() over w as integer) as rank,
+         n / sum(n) over (partition by column_name) as share,
+         sum(n) over (w rows between unbounded preceding and current row) / sum(n) over (partition by column_name)
+           as cum_share,
+         case when column_name = 'exterior_color' then 0.3::double else 0.5::double end as keep_top
+  from levels
+  window w as (partition by column_name order by n desc, level asc)
+),
+decided as (select *, (cum_share <= keep_top or share >= 0.1) and level is not null as kept from ranked)
+"""
+
+TOP_LEVELS_SQL = _DECIDED_CTE + "select column_name, level, n, rank, share, cum_share, keep_top, kept from decided"
+
+LEVEL_INDEX_SQL = _DECIDED_CTE + """,
+lumped as (
+  select column_name, level, n from decided where kept
+  union all
+  select column_name, '000_OTHERS', sum(n)::bigint from decided where not kept group by column_name having sum(n) > 0
+)
+select column_name, level, n,
+       cast(row_number() over (partition by column_name order by n desc, level asc) - 1 as integer) as position,
+       row_number() over (partition by column_name order by n desc, level asc)
+         = count(*) over (partition by column_name) as baseline
+from lumped
+"""
+
+LUMP_RARE_LEVELS_SQL = _DECIDED_CTE + """,
+k as (select column_name, level from decided where kept)
+select listing_id,
+  coalesce((select level from k where column_name = 'body_type' and level = m.body_type), '000_OTHERS') as body_type,
+  coalesce((select level from k where column_name = 'engine_cylinders' and level = m.engine_cylinders), '000_OTHERS')
+    as engine_cylinders,
+  coalesce((select level from k where column_name = 'exterior_color' and level = m.exterior_color), '000_OTHERS')
+    as exterior_color,
+  coalesce((select level from k where column_name = 'franchise_dealer' and level = m.franchise_dealer), '000_OTHERS')
+    as franchise_dealer,
+  coalesce((select level from k where column_name = 'fuel_type' and level = m.fuel_type), '000_OTHERS') as fuel_type,
+  coalesce((select level from k where column_name = 'has_accidents' and level = m.has_accidents), '000_OTHERS')
+    as has_accidents,
+  coalesce((select level from k where column_name = 'interior_color' and level = m.interior_color), '000_OTHERS')
+    as interior_color,
+  coalesce((select level from k where column_name = 'isCab' and level = m.isCab), '000_OTHERS') as isCab,
+  coalesce((select level from k where column_name = 'make_name' and level = m.make_name), '000_OTHERS') as make_name,
+  coalesce((select level from k where column_name = 'maximum_seating'
+            and level = cast(m.maximum_seating as varchar)), '000_OTHERS') as maximum_seating,
+  coalesce((select level from k where column_name = 'owner_count'
+            and level = cast(m.owner_count as varchar)), '000_OTHERS') as owner_count,
+  coalesce((select level from k where column_name = 'transmission_display'
+            and level = m.transmission_display), '000_OTHERS') as transmission_display,
+  coalesce((select level from k where column_name = 'wheel_system' and level = m.wheel_system), '000_OTHERS')
+    as wheel_system
+from model m
+"""
+
+_Z_STATS = ", ".join(f"avg({c}) as m_{c}, stddev_samp({c}) as s_{c}" for c in NUMERIC_PREDICTORS)
+
+STANDARDIZE_PREDICTORS_SQL = _MODEL_ROWS_CTE + f", st as (select {_Z_STATS} from model)\nselect listing_id, " + \
+    ", ".join(f"({c} - m_{c}) / s_{c} as {c}" for c in NUMERIC_PREDICTORS) + " from model, st"
+
+STANDARDIZE_WITH_SAVED_STATS_SQL = _MODEL_ROWS_CTE + ", st as (select " + ", ".join(
+    f"max(mean) filter (where column_name = '{c}') as m_{c}, max(stddev) filter (where column_name = '{c}') as s_{c}"
+    for c in NUMERIC_PREDICTORS) + " from saved_stats)\nselect listing_id, " + \
+    ", ".join(f"({c} - m_{c}) / s_{c} as {c}" for c in NUMERIC_PREDICTORS) + " from model, st"
+
+FITTED_RESIDUALS_SQL = _MODEL_ROWS_CTE + """,
+st as (select avg(year) as my, stddev_samp(year) as sy, avg(mileage) as mm, stddev_samp(mileage) as sm from model),
+f as (select listing_id, y, 10.0 + 0.3 * ((year - my) / sy) + (-0.2) * ((mileage - mm) / sm) as fitted from model, st)
+select listing_id, y, fitted, y - fitted as residual from f
+"""
+
+LOG_PRICE_HISTOGRAM_SQL = _MODEL_ROWS_CTE + """,
+r as (select min(y) as lo, max(y) as hi, cast(ceil(log2(count(*)) + 1) as integer) as k from model),
+rw as (select lo, k, (hi - lo) / k as w from r),
+b as (select least(greatest(cast(ceil((y - lo) / w) as integer), 1), k) as bin from model, rw),
+g as (select range::integer as bin from range(1, (select k from rw) + 1))
+select g.bin, lo + (g.bin - 1) * w as lower, lo + g.bin * w as upper, count(b.bin)::bigint as n
+from g cross join rw left join b on b.bin = g.bin
+group by g.bin, lo, w
+"""
+
+LEVEL_DRIFT_SQL = _LEVELS_CTE + """,
+saved as (select column_name, level, sum(n)::bigint as n_saved from (select distinct column_name, level, n, kept, position
+          from saved_levels where level is null or level <> '000_OTHERS') group by all),
+j as (select coalesce(a.column_name, b.column_name) as column_name,
+             case when a.column_name is not null then a.level else b.level end as level,
+             a.n as n_now, b.n_saved
+      from levels a full outer join saved b on a.column_name = b.column_name and a.level is not distinct from b.level)
+select column_name, level, coalesce(n_now, 0)::bigint as n_now, coalesce(n_saved, 0)::bigint as n_saved,
+       coalesce(n_now, 0) / sum(coalesce(n_now, 0)) over (partition by column_name) as share_now,
+       coalesce(n_saved, 0) / sum(coalesce(n_saved, 0)) over (partition by column_name) as share_saved,
+       case when n_saved is null then 'new' when n_now is null then 'gone' else 'both' end as status
+from j
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quantfit.operators.model_rows import model_rows
 from quantfit.operators.quantiles import approx_quantiles, exact_quantiles
+from quantfit.plans.listings import _MODEL_ROWS_CTE
 from quantfit.plans.tables import table
 from quantfit.schema import LISTINGS_SCHEMA
 from quantfit.session import scratch_path
@@ -56,3 +57,13 @@ select sp_id, any_value(n)::bigint as n,
        min(price) filter (where rn >= ceil(0.9 * n)) as p90_price
 from ranked group by sp_id
 """
+
+PRICE_QUANTILES_BY_SEGMENT_SQL = _MODEL_ROWS_CTE + """,
+ranked as (select make_name, body_type, price,
+                  row_number() over (partition by make_name, body_type order by price) as rn,
+                  count(*) over (partition by make_name, body_type) as n from model),
+taus as (select unnest([0.1, 0.5, 0.9]) as tau)
+select make_name, body_type, tau::double as tau, any_value(n)::bigint as n,
+       min(price) filter (where rn >= ceil(tau * n)) as price_q
+from ranked, taus group by make_name, body_type, tau
+"""

@@ -58,3 +58,18 @@ def transfer_cost_trend(spark: SparkSession, data_dir: str, at_rows: float = 1_0
         (F.col("ls_intercept") + F.col("ls_seconds_per_row") * F.lit(at_rows)).alias("ls_predicted_seconds"),
         "median_intercept", "median_seconds_per_row",
         (F.col("median_intercept") + F.col("median_seconds_per_row") * F.lit(at_rows)).alias("median_predicted_seconds"))
+
+
+SUMMARIZE_MODEL_RUNS_SQL = """
+with runs as (select distinct run_id, tau, fitted_at, term, beta, p_value from model_runs),
+latest as (select tau, arg_max(run_id, fitted_at) as run_id from (select distinct run_id, tau, fitted_at from runs)
+           group by tau),
+r as (select runs.* from runs join latest using (tau, run_id)),
+s as (select term, 'beta' as statistic, tau, beta as v from r union all
+      select term, 'p_value', tau, p_value from r)
+select term, statistic,
+       max(v) filter (where tau = 0.1) as tau_0_1, max(v) filter (where tau = 0.25) as tau_0_25,
+       max(v) filter (where tau = 0.5) as tau_0_5, max(v) filter (where tau = 0.75) as tau_0_75,
+       max(v) filter (where tau = 0.9) as tau_0_9
+from s group by term, statistic
+"""

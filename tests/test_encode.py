@@ -37,3 +37,14 @@ def test_dictionary_round_trip_encodes_new_rows(spark, scratch):
     assert encoding.names() == again.names()
     lumped = [r[0] for r in enc.lump_levels(new, encoding).collect()]
     assert lumped[2] == "000_OTHERS" and lumped[3] == "000_OTHERS"
+
+
+def test_expand_array_and_vectors(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from quantfit.operators.design import expand_array
+
+    df = spark.createDataFrame([([1.0, 2.0],), ([3.0, 4.0],)], "a array<double>")
+    assert [tuple(r) for r in expand_array(df, "a", names=["p", "q"]).collect()] == [(1.0, 2.0), (3.0, 4.0)]
+    v = spark.createDataFrame([(Vectors.sparse(3, [1], [5.0]),), (Vectors.dense([1.0, 0.0, 2.0]),)], ["v"])
+    assert [tuple(r) for r in expand_array(v, "v", size=3).collect()] == [(0.0, 5.0, 0.0), (1.0, 0.0, 2.0)]

@@ -96,3 +96,17 @@ def test_fit_groups_sends_large_groups_through_the_banded_fit(spark):
     for g, (X, y) in data.items():
         _, r = solve_quantile(X, y, 0.5)
         assert out[(g, 0.5)]["loss"] == pytest.approx(check_loss(r, 0.5).sum(), rel=1e-9)
+
+
+def test_ml_estimator_fits_and_predicts(spark):
+    from quantfit.ml import QuantileRegression
+
+    rng = np.random.default_rng(4)
+    n = 4000
+    x = rng.normal(size=n)
+    y = 2.0 + 3.0 * x + rng.normal(size=n)
+    df = spark.createDataFrame([(float(a), [1.0, float(b)]) for a, b in zip(y, x)], "label double, features array<double>")
+    model = QuantileRegression(taus=[0.5]).fit(df)
+    assert np.allclose(model.coefficients[0.5], [2.0, 3.0], atol=0.15)
+    pred = model.transform(df).select("prediction_q0_5").first()[0]
+    assert isinstance(pred, float)

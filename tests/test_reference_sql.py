@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from quantfit.plans import listings, price_stats, simulation
+from quantfit.plans import listing_fits, listings, price_stats, reports, simulation
 
 CASES = {
     "complete_model_rows": (listings.complete_model_rows, listings.COMPLETE_MODEL_ROWS_SQL),
@@ -24,6 +24,16 @@ CASES = {
     "block_shards": (simulation.block_shards, simulation.BLOCK_SHARDS_SQL),
     "pilot_fixed_sample": (simulation.pilot_fixed_sample, simulation.PILOT_FIXED_SAMPLE_SQL),
     "silverman_bandwidth": (simulation.silverman_bandwidth, simulation.SILVERMAN_BANDWIDTH_SQL),
+    "top_levels": (listings.top_levels, listings.TOP_LEVELS_SQL),
+    "level_index": (listings.level_index, listings.LEVEL_INDEX_SQL),
+    "lump_rare_levels": (listings.lump_rare_levels, listings.LUMP_RARE_LEVELS_SQL),
+    "standardize_predictors": (listings.standardize_predictors, listings.STANDARDIZE_PREDICTORS_SQL),
+    "standardize_with_saved_stats": (listings.standardize_with_saved_stats, listings.STANDARDIZE_WITH_SAVED_STATS_SQL),
+    "fitted_residuals": (listing_fits.fitted_residuals, listings.FITTED_RESIDUALS_SQL),
+    "log_price_histogram": (listings.log_price_histogram, listings.LOG_PRICE_HISTOGRAM_SQL),
+    "level_drift": (listings.level_drift, listings.LEVEL_DRIFT_SQL),
+    "price_quantiles_by_segment": (price_stats.price_quantiles_by_segment, price_stats.PRICE_QUANTILES_BY_SEGMENT_SQL),
+    "summarize_model_runs": (reports.summarize_model_runs, reports.SUMMARIZE_MODEL_RUNS_SQL),
 }
 
 
