@@ -9,7 +9,6 @@ spread over many tasks like any other.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,68 +64,56 @@ def smallest_by(df: DataFrame, score: str, n, tie=(), by=(), slack: float = 4.0)
     return ranked.drop("_total", "_want", "_rank", *([] if by else ["_g"]))
 
 
+_LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index in partition
+
+
+def _tag_rows(df: DataFrame) -> DataFrame:
+    """Partition index and 0-based row index within the partition, without leaving the JVM."""
+    mid = F.monotonically_increasing_id()
+    return (df.withColumn("_mid", mid)
+            .withColumn("_pid", F.shiftrightunsigned("_mid", _LOCAL_BITS))
+            .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+            .drop("_mid"))
+
+
 def positions(df: DataFrame, order, by=(), name: str = "pos", partitions: int | None = None) -> DataFrame:
     """1-based position of each row in ``order`` within its group (or the whole table).
 
-    ``order`` must make rows unique within a group. Range partitioning on
-    (group, order) spreads any large group over several partitions; each task
-    numbers its rows, and per-partition counts (one small row per partition and
-    group) are turned into offsets with a window over that small table.
+    ``order`` must make rows unique within a group (rows equal in it are
+    interchangeable). Range partitioning on (group, order) spreads any large
+    group over several partitions; each row gets its index within its sorted
+    partition, and a small table of per-(partition, group) counts turns those
+    into positions with a window over that table only.
     """
     spark = df.sparkSession
     by = list(by)
     order = list(order)
     k = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (df.repartitionByRange(k, *by, *order).sortWithinPartitions(*by, *order)
-              .withColumn("_pid", F.spark_partition_id()))
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
-
-    def number(batches):
-        carry: dict = {}
-        for pdf in batches:
-            if by:
-                key = pd.MultiIndex.from_frame(pdf[by]) if len(by) > 1 else pd.Index(pdf[by[0]])
-                local = pdf.groupby(by, sort=False, dropna=False).cumcount().to_numpy() + 1
-                starts = [carry.get(kv, 0) for kv in key]
-                pdf = pdf.assign(_local=local + pd.Series(starts).to_numpy())
-                for kv, v in zip(key, pdf["_local"].to_numpy()):
-                    carry[kv] = v
-            else:
-                start = carry.get((), 0)
-                pdf = pdf.assign(_local=range(start + 1, start + 1 + len(pdf)))
-                carry[()] = start + len(pdf)
-            yield pdf
-
-    numbered = ranged.mapInPandas(number, schema)
-    counts = numbered.groupBy("_pid", *by).agg(F.max("_local").alias("_cnt"))
+    # Counts per (partition, group) and each group's first index are fixed by the
+    # sort, so a recomputed partition numbers its rows the same way.
+    ranged = _tag_rows(df.repartitionByRange(k, *by, *order).sortWithinPartitions(*by, *order))
+    blocks = ranged.groupBy("_pid", *by).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
-    return (numbered.join(offsets, ["_pid", *by])
-            .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
-            .drop("_pid", "_local", "_off"))
+    offsets = blocks.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
+    out = (ranged.join(offsets, ["_pid", *by])
+           .withColumn(name, (F.col("_off") + F.col("_local") - F.col("_first") + 1).cast("long"))
+           .drop("_pid", "_local", "_first", "_off"))
+    return out
 
 
 def row_numbers(df: DataFrame, name: str = "row_no") -> DataFrame:
     """Dense 0-based numbers in storage order, without a shuffle of the rows.
 
-    Each task counts its rows; the offsets (one number per input partition) are
-    the only thing joined back, broadcast because their count is the number of
+    Each row's partition and index come from ``monotonically_increasing_id``;
+    the per-partition offsets (one number per input partition) are the only
+    thing joined back, broadcast because their count is the number of
     partitions.
     """
-    tagged = df.withColumn("_pid", F.spark_partition_id())
-    schema = T.StructType(tagged.schema.fields + [T.StructField("_local", T.LongType())])
-
-    def number(batches):
-        start = 0
-        for pdf in batches:
-            yield pdf.assign(_local=range(start, start + len(pdf)))
-            start += len(pdf)
-
-    numbered = tagged.mapInPandas(number, schema)
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    tagged = _tag_rows(df)
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
-    return (numbered.join(F.broadcast(offsets), "_pid")
+    return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_off"))
 

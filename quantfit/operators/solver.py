@@ -92,6 +92,8 @@ def solve_quantile(X: np.ndarray, y: np.ndarray, tau: float, names=None, max_ite
     n, p = X.shape
     if not 0.0 < tau < 1.0:
         raise ValueError(f"tau must lie in (0, 1), got {tau}")
+    if not (np.isfinite(X).all() and np.isfinite(y).all()):
+        raise ValueError("quantile fit input holds a null, NaN or infinite value")
     if n < p:
         raise SingularDesignError(dependent_columns(X, names) or (names or list(range(p))))
     rng = np.random.default_rng(20210601)
