@@ -207,6 +207,8 @@ def p_values(beta: np.ndarray, var: np.ndarray, df_resid: float) -> list:
 
 # ---------------------------------------------------------------- exact global fit
 
+DIRECT_ROWS = 200_000
+
 _BAND_GRID = (0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5)
 
 
@@ -247,6 +249,20 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
         base = base.withColumn("_g", F.lit(0))
     taus = [float(t) for t in taus]
     counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_g"))
+    # A group whose band would hold all its rows (n <= 27 p^2) is solved directly.
+    cut = min(27 * p * p, DIRECT_ROWS)
+    if counts.filter(F.col("n_g") > cut).limit(1).count() == 0:
+        direct = exact_fits(base, p, taus, keys, names).persist()
+        try:
+            failed = direct.filter(F.col("beta").isNull()).select("error").limit(1).collect()
+            if failed:
+                raise SingularDesignError([failed[0]["error"]])
+            checkpoint_root(spark)
+            return direct.select(*by, "tau", "n", "beta", F.col("loss").alias("loss_sum"),
+                                 (F.col("loss") / F.col("n")).alias("loss_mean"),
+                                 "below", "at_or_below", F.lit(0).alias("rounds")).checkpoint(eager=True)
+        finally:
+            direct.unpersist()
     # Pilot: a content-hashed subsample of about 2 sqrt(n) ln n rows per group.
     u = (F.pmod(F.xxhash64("y", "x"), F.lit(1 << 30)) / F.lit(float(1 << 30)))
     m = F.greatest(F.lit(20.0 * p), F.sqrt("n_g") * F.log(F.col("n_g") + 1.0) * 2.0)

@@ -47,14 +47,22 @@ def load_levels(spark: SparkSession, path: str) -> DataFrame:
 
 
 def save_model(tables: dict[str, DataFrame], path: str) -> str:
-    """Write each table of a fitted model under ``path/<table>``, partitioned by tau where present."""
-    for name, df in tables.items():
-        if df is None:
-            continue
+    """Write each table of a fitted model under ``path/<table>``, partitioned by tau where present.
+
+    The tables are small and independent, so they are written as concurrent jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, df = item
         writer = df.write.mode("append")
         if "tau" in df.columns:
             writer = writer.partitionBy("tau")
         writer.parquet(f"{path}/{name}")
+
+    todo = [(n, df) for n, df in tables.items() if df is not None]
+    with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+        list(pool.map(write, todo))
     return path
 
 
