@@ -45,6 +45,11 @@ def learn_spec(rows: DataFrame, numeric=NUMERIC_PREDICTORS, categorical=CATEGORI
     return spec, stats_df, dictionary
 
 
+def term_names(df: DataFrame, column: str = "x") -> list[str]:
+    """The ordered term (or indicator) names published on a design column."""
+    return list(df.schema[column].metadata.get("terms", []))
+
+
 def term_columns(spec: DesignSpec):
     cols = [F.lit(1.0)] if spec.intercept else []
     for c in spec.numeric:
@@ -61,7 +66,9 @@ def design(rows: DataFrame, spec: DesignSpec, keep=("listing_id",), y: str = "y"
     flat = [c for c in spec.numeric if not spec.stats[c].get("stddev") or not spec.stats[c]["stddev"] > 0]
     if flat:
         raise ValueError(f"predictors with zero spread: {', '.join(flat)}")
-    return rows.select(*keep, F.col(y).alias("y"), F.array(*term_columns(spec)).alias("x"))
+    # The ordered term names travel with the column as metadata.
+    x = F.array(*term_columns(spec)).alias("x", metadata={"terms": spec.terms})
+    return rows.select(*keep, F.col(y).alias("y"), x)
 
 
 def listing_design(listings: DataFrame, keep_top=None, stats=None, encoding=None,

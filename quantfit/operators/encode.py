@@ -225,7 +225,7 @@ def one_hot(df: DataFrame, encoding: Encoding, name: str = "indicators", keep=()
     """Add one array column holding every indicator in order."""
     cols = indicator_columns(encoding)
     arr = F.array(*cols) if cols else F.array().cast("array<double>")
-    return df.select(*keep, arr.alias(name))
+    return df.select(*keep, arr.alias(name, metadata={"terms": encoding.names()}))
 
 
 def level_drift(now_counts: DataFrame, saved: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from quantfit.functions import text as tx
 from quantfit.operators.clean import (
     COLOR_FIELDS, FIRST_TOKEN_FIELDS, MEASURE_FIELDS, SQUASH_FIELDS, clean_listing_fields, wheel_system_rule,
 )
-from quantfit.plans.tables import table
+from quantfit.plans.tables import spread, table
 from quantfit.schema import KEPT_FIELDS
 from quantfit.session import scratch_path
 from quantfit.sources import exports as ex
@@ -23,8 +23,12 @@ from quantfit.sources import exports as ex
 log = logging.getLogger(__name__)
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(table(spark, data_dir, "export_lines"))
+
+
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.classify_lines(table(spark, data_dir, "export_lines"))
+    return ex.classify_lines(_lines(spark, data_dir))
 
 
 def _records(spark, data_dir, fields) -> DataFrame:
@@ -33,13 +37,20 @@ def _records(spark, data_dir, fields) -> DataFrame:
 
 def split_export_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line split into its comma-separated fields, quotes kept."""
-    return ex.with_fields(table(spark, data_dir, "export_lines")).select(
+    return ex.with_fields(_lines(spark, data_dir)).select(
         "line_id", "archive", "line_no", "n_fields", "fields")
 
 
 def reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-header lines that are not records, with the first reason that applies."""
-    return ex.rejects(_classified(spark, data_dir))
+    """Non-header lines that are not records, with the first reason that applies.
+
+    The returned table is the log of rejected lines; the counts per reason are
+    written to the job log.
+    """
+    rejected = ex.rejects(_classified(spark, data_dir))
+    counts = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    log.info("reject_malformed_lines: %d rejected lines %s", sum(counts.values()), counts)
+    return rejected
 
 
 def archive_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,5 +148,5 @@ def write_clean_exports(lines: DataFrame, out_dir: str) -> dict:
 def clean_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean all export lines into the 48-column listing table; rejects are written beside it."""
     out = out_dir or scratch_path(spark, "clean_exports")
-    result = write_clean_exports(table(spark, data_dir, "export_lines"), out)
+    result = write_clean_exports(_lines(spark, data_dir), out)
     return spark.read.parquet(result["listings"])

@@ -48,3 +48,15 @@ def test_expand_array_and_vectors(spark):
     assert [tuple(r) for r in expand_array(df, "a", names=["p", "q"]).collect()] == [(1.0, 2.0), (3.0, 4.0)]
     v = spark.createDataFrame([(Vectors.sparse(3, [1], [5.0]),), (Vectors.dense([1.0, 0.0, 2.0]),)], ["v"])
     assert [tuple(r) for r in expand_array(v, "v", size=3).collect()] == [(0.0, 5.0, 0.0), (1.0, 0.0, 2.0)]
+
+
+def test_design_publishes_term_names(spark, sf001):
+    from quantfit.operators.design import term_names
+    from quantfit.plans import listings
+
+    d = listings.design_matrix(spark, sf001)
+    names = term_names(d)
+    assert names[0] == "intercept" and names[1:16] == list(listings.NUMERIC_PREDICTORS)
+    assert len(names) == len(d.first()["x"])
+    oh = listings.one_hot_encode(spark, sf001)
+    assert term_names(oh, "indicators") == names[16:]
