@@ -150,17 +150,28 @@ def require_fitted(fits_rows, what: str = "fit"):
 
 # ---------------------------------------------------------------- one-step update (driver side, p-sized)
 
-def update_from_sums(sums: dict, beta0: np.ndarray, tau: float, h: float, names=None):
-    """beta1 = beta0 + G^-1 S(beta0) / f(beta0) from unpacked sums of one group."""
+def update_from_sums(sums: dict, beta0: np.ndarray, tau: float, h: float, names=None,
+                     update_intercept: bool = True):
+    """beta1 = beta0 + G^-1 S(beta0) / f(beta0) from unpacked sums of one group.
+
+    With ``update_intercept=False`` the first term (the intercept) keeps its
+    start value and only the other terms are updated, from the Gram matrix and
+    score without the intercept row; that is valid for centred predictors.
+    """
     G = sums["gram"]
-    if dependent_columns(G, names):
-        raise SingularDesignError(dependent_columns(G, names))
+    score = sums["score"][tau]
+    keep = slice(0, None) if update_intercept else slice(1, None)
+    Gk = G[keep, keep]
+    sub_names = None if names is None else list(names)[keep]
+    if dependent_columns(Gk, sub_names):
+        raise SingularDesignError(dependent_columns(Gk, sub_names))
     n = sums["n"]
     f0 = sums["kernel_sum"][tau] / (n * h)
     if not f0 > 0:
         raise ValueError("kernel density at zero is 0; the bandwidth or start is unusable")
-    step = np.linalg.solve(G, sums["score"][tau]) / f0
-    return beta0 + step, f0
+    beta1 = np.array(beta0, dtype=float)
+    beta1[keep] = beta1[keep] + np.linalg.solve(Gk, score[keep]) / f0
+    return beta1, f0
 
 
 def covariance(G: np.ndarray, f1: float, tau: float, n: float, scale: str = "estimate") -> np.ndarray:
@@ -171,19 +182,21 @@ def covariance(G: np.ndarray, f1: float, tau: float, n: float, scale: str = "est
     return cov * n if scale == "root_n" else cov
 
 
-def one_step(design: DataFrame, p: int, taus, beta0: dict, h: dict, names=None, scale: str = "estimate"):
+def one_step(design: DataFrame, p: int, taus, beta0: dict, h: dict, names=None, scale: str = "estimate",
+             ties: str = "above", update_intercept: bool = True):
     """One update for every tau from two fused passes.
 
     Pass 1 (Gram, scores, kernel sums at beta0) gives beta1; pass 2 (kernel sums
     at beta1) gives the density for the covariance. Returns a dict per tau with
-    beta0, beta1, f0, f1, cov, n, and the check loss at beta1.
+    beta0, beta1, f0, f1, cov, n, and the check loss at beta1. ``ties="below"``
+    counts a zero residual as below the line in the score (r <= 0).
     """
     taus = [float(t) for t in taus]
-    first = S.unpack(S.sufficient_sums(design, p, taus, beta0, h).collect(), p, taus)
+    first = S.unpack(S.sufficient_sums(design, p, taus, beta0, h, ties=ties).collect(), p, taus)
     beta1, f0 = {}, {}
     for t in taus:
-        beta1[t], f0[t] = update_from_sums(first, np.asarray(beta0[t], float), t, h[t], names)
-    second = S.unpack(S.sufficient_sums(design, p, taus, beta1, h, gram=False).collect(), p, taus)
+        beta1[t], f0[t] = update_from_sums(first, np.asarray(beta0[t], float), t, h[t], names, update_intercept)
+    second = S.unpack(S.sufficient_sums(design, p, taus, beta1, h, gram=False, ties=ties).collect(), p, taus)
     n = first["n"]
     out = {}
     for t in taus:

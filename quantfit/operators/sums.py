@@ -6,7 +6,7 @@ level and a bandwidth, one pass returns, per group:
 * ``n``            - row count
 * ``gram``         - lower triangle ``sum x_i x_j`` (i >= j)
 * ``score``        - ``sum x_i (tau - 1[r < 0])`` per tau, residuals snapped to 0
-                     when ``|r| < 1e-9 (1 + |y|)``
+                     when ``|r| < 1e-9 (1 + |y|)`` (``ties="below"`` uses ``r <= 0``)
 * ``kernel_sum``   - ``sum phi(r / h)`` per tau
 * ``loss``         - ``sum r (tau - 1[r < 0])`` per tau
 * ``below``/``at_or_below`` - counts of ``r < 0`` and ``r <= 0`` per tau
@@ -60,7 +60,7 @@ def sum_count(p: int, n_taus: int, gram: bool = True) -> int:
 
 
 def sufficient_sums(df: DataFrame, p: int, taus, betas, h, by=(), gram: bool = True,
-                    path: str | None = None) -> DataFrame:
+                    path: str | None = None, ties: str = "above") -> DataFrame:
     """Fused sums for global coefficient vectors.
 
     ``betas``: {tau: vector of length p}; ``h``: one bandwidth or {tau: h}. For
@@ -72,8 +72,8 @@ def sufficient_sums(df: DataFrame, p: int, taus, betas, h, by=(), gram: bool = T
     if chosen == "native":
         lits = {t: [F.lit(float(b)) for b in betas[t]] for t in taus}
         hcols = {t: F.lit(hs[t]) for t in taus} if hs else None
-        return _native(df, p, taus, lits, hcols, by, gram)
-    return _arrow(df, p, taus, {t: np.asarray(betas[t], float) for t in taus}, hs, by, gram)
+        return _native(df, p, taus, lits, hcols, by, gram, ties)
+    return _arrow(df, p, taus, {t: np.asarray(betas[t], float) for t in taus}, hs, by, gram, ties)
 
 
 def grouped_sufficient_sums(df: DataFrame, p: int, taus, coef: DataFrame, by, gram: bool = True) -> DataFrame:
@@ -96,7 +96,7 @@ def grouped_sufficient_sums(df: DataFrame, p: int, taus, coef: DataFrame, by, gr
     return _native(joined, p, taus, lits, hcols, by, gram)
 
 
-def _native(df, p, taus, beta_cols, h_cols, by, gram):
+def _native(df, p, taus, beta_cols, h_cols, by, gram, ties="above"):
     # Project the terms, residuals and bandwidths once; the aggregate then only
     # sums simple products of projected columns.
     y = F.col("y")
@@ -119,7 +119,8 @@ def _native(df, p, taus, beta_cols, h_cols, by, gram):
         r_raw = F.col(f"_r{m}")
         zero = F.abs(r_raw) < F.lit(SNAP) * (F.lit(1.0) + F.abs(F.col("_y")))
         neg = (~zero & (r_raw < 0)).cast("double")
-        weight = F.lit(t) - neg
+        side = (zero | (r_raw < 0)).cast("double") if ties == "below" else neg
+        weight = F.lit(t) - side
         for i in range(p):
             named.append(("score", t, i, None, F.sum(x[i] * weight)))
         if h_cols is not None:
@@ -147,7 +148,7 @@ def _native(df, p, taus, beta_cols, h_cols, by, gram):
     return wide.select(*by, F.inline(structs))
 
 
-def _batch_sums(X, y, taus, betas, hs, gram):
+def _batch_sums(X, y, taus, betas, hs, gram, ties="above"):
     """Partial sums of one block of rows, as (quantity, tau, i, j, value) tuples."""
     out = [("n", None, None, None, float(len(y)))]
     p = X.shape[1]
@@ -158,7 +159,7 @@ def _batch_sums(X, y, taus, betas, hs, gram):
     for t in taus:
         r_raw = y - X @ betas[t]
         r = np.where(np.abs(r_raw) < SNAP * (1.0 + np.abs(y)), 0.0, r_raw)
-        w = t - (r < 0)
+        w = t - ((r <= 0) if ties == "below" else (r < 0))
         s = X.T @ w
         out += [("score", t, int(i), None, float(v)) for i, v in enumerate(s)]
         if hs is not None:
@@ -170,7 +171,7 @@ def _batch_sums(X, y, taus, betas, hs, gram):
     return out
 
 
-def _arrow(df, p, taus, betas, hs, by, gram):
+def _arrow(df, p, taus, betas, hs, by, gram, ties="above"):
     schema = _long_schema(df, by)
     by = list(by)
 
@@ -193,7 +194,7 @@ def _arrow(df, p, taus, betas, hs, by, gram):
                 items = [((), None)]
             for key, ix in items:
                 Xg, yg = (X, y) if ix is None else (X[ix], y[ix])
-                for q, t, i, j, v in _batch_sums(Xg, yg, taus, betas, hs, gram):
+                for q, t, i, j, v in _batch_sums(Xg, yg, taus, betas, hs, gram, ties):
                     k = (key, q, t, i, j)
                     acc[k] = acc.get(k, 0.0) + v
         if not acc:

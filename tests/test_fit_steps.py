@@ -110,3 +110,15 @@ def test_ml_estimator_fits_and_predicts(spark):
     assert np.allclose(model.coefficients[0.5], [2.0, 3.0], atol=0.15)
     pred = model.transform(df).select("prediction_q0_5").first()[0]
     assert isinstance(pred, float)
+
+
+def test_hand_case_tie_and_slope_only_options(spark):
+    d = _hand(spark)
+    below = qf.one_step(d, 2, [0.5], {0.5: np.array([1.0, 1.0])}, {0.5: 1.0}, ties="below")[0.5]
+    assert np.allclose(below["score"], [-1.5, -2.0])
+    for path in ("native", "arrow"):
+        rows = S.sufficient_sums(d, 2, [0.5], {0.5: [1.0, 1.0]}, 1.0, path=path, ties="below").collect()
+        assert np.allclose(S.unpack(rows, 2, [0.5])["score"][0.5], [-1.5, -2.0])
+    slopes = qf.one_step(d, 2, [0.5], {0.5: np.array([1.0, 1.0])}, {0.5: 1.0}, update_intercept=False)[0.5]
+    assert slopes["beta1"][0] == 1.0
+    assert slopes["beta1"][1] == pytest.approx(1.0 + (-1.0 / 30.0) / 0.304759, abs=1e-6)
