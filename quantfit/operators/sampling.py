@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantfit.functions.hashing import key_uniform
+from quantfit.session import checkpoint_root
 
 
 def pilot_size(n: F.Column) -> F.Column:
@@ -89,9 +90,14 @@ def positions(df: DataFrame, order, by=(), name: str = "pos", partitions: int |
     by = list(by)
     order = list(order)
     k = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Counts per (partition, group) and each group's first index are fixed by the
-    # sort, so a recomputed partition numbers its rows the same way.
-    ranged = _tag_rows(df.repartitionByRange(k, *by, *order).sortWithinPartitions(*by, *order))
+    # The range bounds come from a sample of the input, so two executions of the
+    # same exchange over input in a different order could cut differently. The
+    # numbered partitions are therefore written to the checkpoint folder once and
+    # both the counts and the final join read that copy.
+    checkpoint_root(spark)
+    cached = _tag_rows(df.repartitionByRange(k, *by, *order).sortWithinPartitions(*by, *order)).persist()
+    ranged = cached.checkpoint(eager=True)
+    cached.unpersist()
     blocks = ranged.groupBy("_pid", *by).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
@@ -109,7 +115,12 @@ def row_numbers(df: DataFrame, name: str = "row_no") -> DataFrame:
     thing joined back, broadcast because their count is the number of
     partitions.
     """
-    tagged = _tag_rows(df)
+    # Numbered once and read twice (counts and join), so an input whose row order
+    # could change between executions still gets one consistent numbering.
+    checkpoint_root(df.sparkSession)
+    cached = _tag_rows(df).persist()
+    tagged = cached.checkpoint(eager=True)
+    cached.unpersist()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")

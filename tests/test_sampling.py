@@ -26,3 +26,13 @@ def test_smallest_by_exact_count_per_group(spark):
         mine = sorted((r["u"], r["id"]) for r in out if r["g"] == g)
         every = sorted((r["u"], r["id"]) for r in df.filter(F.col("g") == g).collect())
         assert mine == every[:40]
+
+
+def test_positions_after_a_shuffle_are_a_permutation(spark):
+    rows = [(i % 5, i, float((i * 2654435761) % 10007)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g long, id long, v double").repartition(9, "id")
+    first = positions(df, ["v", "id"], by=["g"], name="p1")
+    both = positions(first, ["v", "id"], name="p2", partitions=6).collect()
+    assert sorted(r["p2"] for r in both) == list(range(1, 6001))
+    expect = {r[1]: k + 1 for k, r in enumerate(sorted(rows, key=lambda r: (r[2], r[1])))}
+    assert all(r["p2"] == expect[r["id"]] for r in both)
