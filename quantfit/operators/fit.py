@@ -221,6 +221,7 @@ def p_values(beta: np.ndarray, var: np.ndarray, df_resid: float) -> list:
 # ---------------------------------------------------------------- exact global fit
 
 DIRECT_ROWS = 200_000
+DIRECT_VALUES = 10_000_000
 
 _BAND_GRID = (0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5)
 
@@ -244,10 +245,12 @@ def _array_sums(df: DataFrame, keys, p: int) -> DataFrame:
 
 
 def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: int = 12,
-               band_budget: int = 5_000_000, start: dict | None = None) -> DataFrame:
+               band_budget: int = 5_000_000, start: dict | None = None,
+               direct_rows: int | None = None) -> DataFrame:
     """Exact quantile regression over all rows, per group and level.
 
     Returns ``(by..., tau, n, beta, loss_sum, loss_mean, below, at_or_below, rounds)``.
+    ``direct_rows`` sets the largest group solved in one task without a band.
     ``start`` ({tau: beta}, ungrouped fits only) replaces the internal pilot as the
     line the band is centred on; a good start (such as a one-step fit) narrows
     nothing but saves the pilot pass.
@@ -262,8 +265,9 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
         base = base.withColumn("_g", F.lit(0))
     taus = [float(t) for t in taus]
     counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_g"))
-    # A group whose band would hold all its rows (n <= 27 p^2) is solved directly.
-    cut = min(27 * p * p, DIRECT_ROWS)
+    # Groups small enough for one task (at most ``direct_rows`` rows, and at most
+    # 10 million values) are solved directly; only larger groups are banded.
+    cut = min(DIRECT_ROWS if direct_rows is None else direct_rows, DIRECT_VALUES // p)
     if counts.filter(F.col("n_g") > cut).limit(1).count() == 0:
         direct = exact_fits(base, p, taus, keys, names).persist()
         try:
@@ -314,6 +318,10 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
     bands = qs.select(*keys, "tau",
                       F.when(everything, F.lit(None)).otherwise(lo_expr).cast("double").alias("lo"),
                       F.when(everything, F.lit(None)).otherwise(hi_expr).cast("double").alias("hi"))
+    # Sketch merges need not repeat exactly, so the (small) band edges are fixed
+    # in the checkpoint folder before any row is assigned a side.
+    checkpoint_root(spark)
+    bands = bands.checkpoint(eager=True)
     side = (F.when(F.col("lo").isNotNull() & (F.col("r0") < F.col("lo")), F.lit(-1))
             .when(F.col("hi").isNotNull() & (F.col("r0") > F.col("hi")), F.lit(1)).otherwise(F.lit(0)))
     data = with_r.join(bands, keys + ["tau"]).select(*keys, "tau", "y", "x", side.alias("side")).persist()
@@ -429,6 +437,6 @@ def fit_groups(df: DataFrame, p: int, taus, by, names=None, task_rows: int = 200
     small = df.join(sizes.filter(F.col("_n") <= task_rows).select(*by), by)
     large = df.join(big_keys, by)
     small_fits = exact_fits(small, p, taus, by, names).select(*by, "tau", "n", "beta", "loss")
-    large_fits = global_fit(large, p, taus, by=by, names=names).select(
+    large_fits = global_fit(large, p, taus, by=by, names=names, direct_rows=task_rows).select(
         *by, "tau", "n", "beta", F.col("loss_sum").alias("loss"))
     return small_fits.unionByName(large_fits)

@@ -56,7 +56,8 @@ def test_global_fit_matches_single_task_solve(spark):
         data[g] = (X, y)
         rows += [(g, float(yy), list(map(float, xx))) for xx, yy in zip(X, y)]
     d = spark.createDataFrame(rows, "g string, y double, x array<double>").repartition(7)
-    out = {(r["g"], r["tau"]): r for r in qf.global_fit(d, 3, [0.25, 0.5], by=["g"]).collect()}
+    out = {(r["g"], r["tau"]): r for r in qf.global_fit(d, 3, [0.25, 0.5], by=["g"], direct_rows=100).collect()}
+    assert out[("a", 0.5)]["rounds"] >= 1
     for g, (X, y) in data.items():
         for tau in (0.25, 0.5):
             _, r = solve_quantile(X, y, tau)
@@ -122,3 +123,18 @@ def test_hand_case_tie_and_slope_only_options(spark):
     slopes = qf.one_step(d, 2, [0.5], {0.5: np.array([1.0, 1.0])}, {0.5: 1.0}, update_intercept=False)[0.5]
     assert slopes["beta1"][0] == 1.0
     assert slopes["beta1"][1] == pytest.approx(1.0 + (-1.0 / 30.0) / 0.304759, abs=1e-6)
+
+
+def test_banded_global_fit_without_groups(spark):
+    from quantfit.operators.solver import check_loss, solve_quantile
+
+    rng = np.random.default_rng(8)
+    n = 6000
+    X = np.column_stack([np.ones(n), rng.normal(size=n), rng.integers(0, 3, n).astype(float)])
+    y = X @ [1.0, -2.0, 0.5] + rng.standard_t(2, n)
+    d = spark.createDataFrame([(float(b), list(map(float, a))) for a, b in zip(X, y)], "y double, x array<double>")
+    out = {r["tau"]: r for r in qf.global_fit(d, 3, [0.1, 0.9], direct_rows=0).collect()}
+    for tau in (0.1, 0.9):
+        _, r = solve_quantile(X, y, tau)
+        assert out[tau]["loss_sum"] == pytest.approx(check_loss(r, tau).sum(), rel=1e-9)
+        assert out[tau]["rounds"] >= 1
