@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quantfit.functions.hashing import key_uniform
 from quantfit.session import checkpoint_root
@@ -77,6 +76,12 @@ def _tag_rows(df: DataFrame) -> DataFrame:
             .drop("_mid"))
 
 
+def numbered_partitions(df: DataFrame, order, by, k: int) -> DataFrame:
+    """Rows range-partitioned on (group, order), sorted, and numbered within each partition."""
+    by, order = list(by), list(order)
+    return _tag_rows(df.repartitionByRange(k, *by, *order).sortWithinPartitions(*by, *order))
+
+
 def positions(df: DataFrame, order, by=(), name: str = "pos", partitions: int | None = None) -> DataFrame:
     """1-based position of each row in ``order`` within its group (or the whole table).
 
@@ -95,7 +100,7 @@ def positions(df: DataFrame, order, by=(), name: str = "pos", partitions: int |
     # numbered partitions are therefore written to the checkpoint folder once and
     # both the counts and the final join read that copy.
     checkpoint_root(spark)
-    cached = _tag_rows(df.repartitionByRange(k, *by, *order).sortWithinPartitions(*by, *order)).persist()
+    cached = numbered_partitions(df, order, by, k).persist()
     ranged = cached.checkpoint(eager=True)
     cached.unpersist()
     blocks = ranged.groupBy("_pid", *by).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt"))

@@ -8,13 +8,9 @@ exact method per rep, so even a very large replicate is split across tasks.
 
 from __future__ import annotations
 
-from statistics import NormalDist
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quantfit.functions.hashing import key_uniform
 from quantfit.operators import fit as qf
@@ -100,7 +96,6 @@ def silverman_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hs_columns(n: pd.Series, tau: pd.Series, s: pd.Series, iqr: pd.Series) -> pd.DataFrame:
-    nd = NormalDist()
     bs, hs = [], []
     for n_i, t, s_i, q in zip(n, tau, s, iqr):
         b, h = qf.hall_sheather_h(int(n_i), float(t), float(s_i), float(q))

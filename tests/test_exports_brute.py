@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quantfit.plans import exports
-from quantfit.schema import KEPT_FIELDS, LISTING_COLUMNS, RAW_FIELDS
+from quantfit.schema import LISTING_COLUMNS, RAW_FIELDS
 
 WIDTH = 66
 

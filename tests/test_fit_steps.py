@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quantfit.operators import fit as qf
 from quantfit.operators import sums as S

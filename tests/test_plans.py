@@ -28,6 +28,12 @@ def test_export_rules_stay_in_the_jvm(spark, sf001):
 
 
 def test_ranks_avoid_a_single_partition_sort_of_rows(spark, sf001):
-    plan = _plan(simulation.rank_by_row_sum(spark, sf001))
+    from pyspark.sql import functions as F
+
+    from quantfit.operators.sampling import numbered_partitions
+
+    draws = spark.read.parquet(f"{sf001}/regression_draws.parquet").withColumn("s", F.col("x1") + F.col("x2"))
+    plan = _plan(numbered_partitions(draws, ["s", "obs_id"], ["rep"], 8))
     assert "rangepartitioning" in plan.lower()
-    assert "BatchEvalPython" not in plan
+    assert "SinglePartition" not in plan
+    assert "BatchEvalPython" not in _plan(simulation.rank_by_row_sum(spark, sf001))

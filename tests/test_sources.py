@@ -2,7 +2,6 @@ import math
 import os
 import zipfile
 
-from pyspark.sql import functions as F
 
 from quantfit.schema import LISTINGS_SCHEMA
 from quantfit.sources.archives import read_zip_lines

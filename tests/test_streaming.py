@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from quantfit.plans.exports import clean_lines
 from quantfit.schema import EXPORT_LINES_SCHEMA, RAW_FIELDS
