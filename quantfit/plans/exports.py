@@ -16,7 +16,7 @@ from quantfit.operators.clean import (
     COLOR_FIELDS, FIRST_TOKEN_FIELDS, MEASURE_FIELDS, SQUASH_FIELDS, clean_listing_fields, wheel_system_rule,
 )
 from quantfit.plans.tables import spread, table
-from quantfit.schema import KEPT_FIELDS
+from quantfit.schema import KEPT_FIELDS, RAW_FIELDS
 from quantfit.session import scratch_path
 from quantfit.sources import exports as ex
 
@@ -150,3 +150,104 @@ def clean_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = out_dir or scratch_path(spark, "clean_exports")
     result = write_clean_exports(_lines(spark, data_dir), out)
     return spark.read.parquet(result["listings"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, export_lines as a view)
+
+_POS = {name: i + 1 for i, name in enumerate(RAW_FIELDS)}
+_SPLIT = "regexp_extract_all({s} || ',', '((?:[^,\"]|\"[^\"]*\")*),', 1)"
+
+_LINES_CTE = f"""
+with l as (
+  select line_id, archive, line_no, received_at, regexp_replace(line, '^\\s+|\\s+$', '', 'g') as text
+  from export_lines
+),
+q as (select *, length(text) - length(replace(text, '"', '')) as quotes from l),
+f as (
+  select *, case when quotes % 2 = 1
+    then list_concat([substr({_SPLIT.format(s="'\"' || text")}[1], 2)], {_SPLIT.format(s="'\"' || text")}[2:])
+    else {_SPLIT.format(s="text")} end as fields
+  from q
+),
+c as (
+  select *, cast(len(fields) as integer) as n_fields,
+         case when line_no = 1 then null when text = '' then 'blank' when quotes % 2 = 1 then 'odd_quotes'
+              when len(fields) <> 66 then 'field_count' end as reason
+  from f
+),
+rec as (select * from c where line_no <> 1 and reason is null)
+"""
+
+
+def _field(name: str) -> str:
+    return f"fields[{_POS[name]}]"
+
+
+def _num(expr: str) -> str:
+    return (f"case when regexp_full_match({expr}, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') "
+            f"then try_cast(trim({expr}) as double) end")
+
+
+def _first(expr: str) -> str:
+    return f"regexp_extract({expr}, '\\S+', 0)"
+
+
+SPLIT_EXPORT_FIELDS_SQL = _LINES_CTE + "select line_id, archive, line_no, n_fields, fields from c"
+
+REJECT_MALFORMED_LINES_SQL = _LINES_CTE + """
+select line_id, archive, line_no, reason, n_fields from c where line_no <> 1 and reason is not null
+"""
+
+ARCHIVE_LINE_AUDIT_SQL = _LINES_CTE + """
+select archive, count(*)::bigint as lines,
+       count(*) filter (where line_no <> 1 and reason is null)::bigint as records,
+       count(*) filter (where reason = 'blank')::bigint as blank,
+       count(*) filter (where reason = 'odd_quotes')::bigint as odd_quotes,
+       count(*) filter (where reason = 'field_count')::bigint as field_count,
+       (count(*) filter (where line_no <> 1 and reason is null)
+        - count(distinct case when line_no <> 1 and reason is null then text end))::bigint as repeated_records,
+       min(received_at) as first_received_at, max(received_at) as last_received_at
+from c group by archive
+"""
+
+KEEP_LISTING_FIELDS_SQL = _LINES_CTE + "select line_id, " + ", ".join(
+    f"{_field(n)} as {n}" for n in KEPT_FIELDS) + " from rec"
+
+LOWER_CASE_FIELDS_SQL = _LINES_CTE + "select line_id, " + ", ".join(
+    f"lower({_field(n)}) as {n}" for n in KEPT_FIELDS) + " from rec"
+
+STRIP_UNITS_SQL = _LINES_CTE + "select line_id, " + ", ".join(
+    f"{_num('replace(' + _first(_field(n)) + ', ' + repr('--') + ', ' + repr('') + ')')} as {n}"
+    for n in MEASURE_FIELDS) + " from rec"
+
+ENGINE_FIRST_TOKEN_SQL = _LINES_CTE + "select line_id, " + ", ".join(
+    f"nullif({_first(_field(n))}, '') as {n}" for n in FIRST_TOKEN_FIELDS) + " from rec"
+
+LEAD_COLOR_WORD_SQL = _LINES_CTE + "select line_id, " + ", ".join(
+    f"replace(regexp_extract({_field(n)}, '^[^, ;]*', 0), '\"', '') as {n}" for n in COLOR_FIELDS) + " from rec"
+
+FILL_UNKNOWN_LEVELS_SQL = _LINES_CTE + "select line_id, " + ", ".join(
+    f"coalesce(nullif(replace({_field(n)}, ' ', ''), ''), 'unknown') as {n}" for n in SQUASH_FIELDS) + \
+    f", coalesce(nullif({_field('owner_count')}, ''), 'unknown') as owner_count from rec"
+
+RECODE_WHEEL_SYSTEM_SQL = _LINES_CTE + f"""
+select line_id, {_field('wheel_system')} as raw,
+       lower(coalesce(nullif(replace(replace({_field('wheel_system')}, '4WD', 'AWD'), ' ', ''), ''), 'unknown'))
+         as wheel_system
+from rec
+"""
+
+LISTING_MONTH_SQL = _LINES_CTE + f"""
+, m as (select line_id, case when contains({_field('listed_date')}, '-')
+                        then split_part({_field('listed_date')}, '-', 2) end as month_text from rec)
+select line_id, month_text, {_num('month_text')} as listed_date from m
+"""
+
+BLANK_QUOTED_PHRASES_SQL = _LINES_CTE + f"""
+select line_id,
+       regexp_replace({_field('description')}, '"[^"]*"', '', 'g') as description,
+       regexp_replace({_field('major_options')}, '"\\[''.*\\]"', '', 'g') as major_options,
+       regexp_replace({_field('power')}, '"\\d+ hp @.*?RPM"', '', 'g') as power,
+       regexp_replace({_field('torque')}, '"\\d+ lb-ft @.*?RPM"', '', 'g') as torque
+from rec
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from quantfit.plans import listing_fits, listings, price_stats, reports, simulation
+from quantfit.plans import exports, listing_fits, listings, price_stats, reports, simulation
 
 CASES = {
     "complete_model_rows": (listings.complete_model_rows, listings.COMPLETE_MODEL_ROWS_SQL),
@@ -34,6 +34,18 @@ CASES = {
     "level_drift": (listings.level_drift, listings.LEVEL_DRIFT_SQL),
     "price_quantiles_by_segment": (price_stats.price_quantiles_by_segment, price_stats.PRICE_QUANTILES_BY_SEGMENT_SQL),
     "summarize_model_runs": (reports.summarize_model_runs, reports.SUMMARIZE_MODEL_RUNS_SQL),
+    "split_export_fields": (exports.split_export_fields, exports.SPLIT_EXPORT_FIELDS_SQL),
+    "reject_malformed_lines": (exports.reject_malformed_lines, exports.REJECT_MALFORMED_LINES_SQL),
+    "archive_line_audit": (exports.archive_line_audit, exports.ARCHIVE_LINE_AUDIT_SQL),
+    "keep_listing_fields": (exports.keep_listing_fields, exports.KEEP_LISTING_FIELDS_SQL),
+    "lower_case_fields": (exports.lower_case_fields, exports.LOWER_CASE_FIELDS_SQL),
+    "strip_units": (exports.strip_units, exports.STRIP_UNITS_SQL),
+    "engine_first_token": (exports.engine_first_token, exports.ENGINE_FIRST_TOKEN_SQL),
+    "lead_color_word": (exports.lead_color_word, exports.LEAD_COLOR_WORD_SQL),
+    "fill_unknown_levels": (exports.fill_unknown_levels, exports.FILL_UNKNOWN_LEVELS_SQL),
+    "recode_wheel_system": (exports.recode_wheel_system, exports.RECODE_WHEEL_SYSTEM_SQL),
+    "listing_month": (exports.listing_month, exports.LISTING_MONTH_SQL),
+    "blank_quoted_phrases": (exports.blank_quoted_phrases, exports.BLANK_QUOTED_PHRASES_SQL),
 }
 
 
@@ -43,8 +55,12 @@ def _norm(v):
     return v
 
 
+def _norm_row(r):
+    return tuple(tuple(v) if isinstance(v, list) else _norm(v) for v in r)
+
+
 def _rows(records):
-    return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
+    return sorted((_norm_row(r) for r in records), key=repr)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
