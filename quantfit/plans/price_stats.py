@@ -67,3 +67,9 @@ select make_name, body_type, tau::double as tau, any_value(n)::bigint as n,
        min(price) filter (where rn >= ceil(tau * n)) as price_q
 from ranked, taus group by make_name, body_type, tau
 """
+
+# Empty strings may come back as nulls; the listing table holds none, so the
+# round trip returns the table itself.
+LISTINGS_CSV_ROUNDTRIP_SQL = """
+select * from listings
+"""

@@ -286,3 +286,13 @@ s as (select rep, count(*)::bigint as n, stddev_samp(r) as sd,
              quantile_cont(r, 0.75) - quantile_cont(r, 0.25) as iqr from p group by rep)
 select rep, n, sd, iqr, 0.9 * least(sd, iqr / 1.34) * pow(n, -0.2) as h from s
 """
+
+GRAM_MATRIX_BY_SHARD_SQL = """
+with s as (select obs_id, rep, count(*) over (partition by rep) as n,
+                  row_number() over (partition by rep order by obs_id) as t from regression_draws),
+b as (select obs_id, rep, cast(floor((t - 1) / ceil(n / 10.0)) as integer) as shard from s),
+d as (select b.rep, b.shard, [1.0, x1, x2, x3, x4, x5, x6] as x from regression_draws r join b using (obs_id, rep)),
+pairs as (select a.range as i, c.range as j from range(0, 7) a, range(0, 7) c where a.range >= c.range)
+select rep, shard, i::integer as i, j::integer as j, sum(x[i + 1] * x[j + 1]) as value
+from d, pairs group by rep, shard, i, j
+"""

@@ -46,6 +46,8 @@ CASES = {
     "recode_wheel_system": (exports.recode_wheel_system, exports.RECODE_WHEEL_SYSTEM_SQL),
     "listing_month": (exports.listing_month, exports.LISTING_MONTH_SQL),
     "blank_quoted_phrases": (exports.blank_quoted_phrases, exports.BLANK_QUOTED_PHRASES_SQL),
+    "listings_csv_roundtrip": (price_stats.listings_csv_roundtrip, price_stats.LISTINGS_CSV_ROUNDTRIP_SQL),
+    "gram_matrix_by_shard": (simulation.gram_matrix_by_shard, simulation.GRAM_MATRIX_BY_SHARD_SQL),
 }
 
 
