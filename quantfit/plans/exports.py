@@ -16,7 +16,7 @@ from quantfit.operators.clean import (
     COLOR_FIELDS, FIRST_TOKEN_FIELDS, MEASURE_FIELDS, SQUASH_FIELDS, clean_listing_fields, wheel_system_rule,
 )
 from quantfit.plans.tables import spread, table
-from quantfit.schema import KEPT_FIELDS, RAW_FIELDS
+from quantfit.schema import KEPT_FIELDS, LISTING_COLUMNS, RAW_FIELDS
 from quantfit.session import scratch_path
 from quantfit.sources import exports as ex
 
@@ -251,3 +251,46 @@ select line_id,
        regexp_replace({_field('torque')}, '"\\d+ lb-ft @.*?RPM"', '', 'g') as torque
 from rec
 """
+
+
+def _rule_sql(name: str, raw: str) -> str:
+    if name in MEASURE_FIELDS:
+        return f"replace({_first(raw)}, '--', '')"
+    if name in FIRST_TOKEN_FIELDS:
+        return f"nullif({_first(raw)}, '')"
+    if name in COLOR_FIELDS:
+        return f"replace(regexp_extract({raw}, '^[^, ;]*', 0), '\"', '')"
+    if name in SQUASH_FIELDS:
+        return f"coalesce(nullif(replace({raw}, ' ', ''), ''), 'unknown')"
+    if name == "owner_count":
+        return f"coalesce(nullif({raw}, ''), 'unknown')"
+    if name == "wheel_system":
+        return f"lower(coalesce(nullif(replace(replace({raw}, '4WD', 'AWD'), ' ', ''), ''), 'unknown'))"
+    if name == "listed_date":
+        return f"case when contains({raw}, '-') then split_part({raw}, '-', 2) end"
+    if name == "major_options":
+        return f"regexp_replace({raw}, '\"\\[''.*\\]\"', '', 'g')"
+    if name == "power":
+        return f"regexp_replace({raw}, '\"\\d+ hp @.*?RPM\"', '', 'g')"
+    if name == "torque":
+        return f"regexp_replace({raw}, '\"\\d+ lb-ft @.*?RPM\"', '', 'g')"
+    return raw
+
+
+def _unquote_sql(v: str) -> str:
+    return (f"case when length({v}) >= 2 and starts_with({v}, '\"') and ends_with({v}, '\"') "
+            f"then replace(substr({v}, 2, length({v}) - 2), '\"\"', '\"') else {v} end")
+
+
+def _clean_sql(name: str, kind: str) -> str:
+    lowered = f"lower({_rule_sql(name, _field(name))})"
+    if kind == "double":
+        return f"{_num(lowered)} as {name}"
+    return f"nullif({_unquote_sql(lowered)}, '') as {name}"
+
+
+CLEAN_EXPORTS_SQL = _LINES_CTE + "select " + ", ".join(
+    _clean_sql(name, kind) for name, kind in LISTING_COLUMNS) + " from rec"
+
+# Reading the archives back must give the lines exactly as exported.
+EXPORT_ARCHIVE_LINES_SQL = "select archive, line_no, line from export_lines"

@@ -48,6 +48,7 @@ CASES = {
     "blank_quoted_phrases": (exports.blank_quoted_phrases, exports.BLANK_QUOTED_PHRASES_SQL),
     "listings_csv_roundtrip": (price_stats.listings_csv_roundtrip, price_stats.LISTINGS_CSV_ROUNDTRIP_SQL),
     "gram_matrix_by_shard": (simulation.gram_matrix_by_shard, simulation.GRAM_MATRIX_BY_SHARD_SQL),
+    "clean_exports": (exports.clean_exports, exports.CLEAN_EXPORTS_SQL),
 }
 
 
