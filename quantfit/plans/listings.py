@@ -92,6 +92,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """Indicator names (column_level) of one_hot_encode, in array order."""
     _, encoding = _encoding(_rows(spark, data_dir))
     return encoding.names()
 
@@ -144,6 +145,7 @@ def standardize_with_saved_stats(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def listing_spec(spark: SparkSession, data_dir: str):
+    """Model rows and the design spec (statistics and levels) learned on them."""
     rows = _rows(spark, data_dir)
     spec, _, _ = learn_spec(rows)
     return rows, spec
@@ -156,6 +158,7 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_terms(spark: SparkSession, data_dir: str) -> list[str]:
+    """The ordered term names of design_matrix."""
     return listing_spec(spark, data_dir)[1].terms
 
 
