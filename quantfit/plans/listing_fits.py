@@ -387,25 +387,32 @@ def fit_by_make(spark: SparkSession, data_dir: str, makes: int = 5, tau: float =
     Each make's fit is the full distributed job on that make's rows, so the make
     holding a tenth of the listings runs in parallel like the table itself.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     listings = _listings(spark, data_dir)
     rows = model_rows(listings)
     categorical = tuple(c for c in CATEGORICAL_PREDICTORS if c != "make_name")
-    out = []
-    for make in top_groups(rows, "make_name", makes):
+
+    def fit_make(make):
         group = listings.filter(F.col("make_name") == F.lit(make))
         try:
             _, spec, _, _, d = prepared_design(spark, group, categorical=categorical)
         except ValueError as e:
             log.warning("fit_by_make: skipping make %r: %s", make, e)
-            continue
+            return []
         try:
             fit = fit_design(spark, d, spec, [tau])
         except (SingularDesignError, ValueError, np.linalg.LinAlgError) as e:
             log.warning("fit_by_make: skipping make %r with a singular design: %s", make, e)
-            continue
+            return []
         finally:
             d.unpersist()
-        out += [(make, r[1], r[2], r[5]) for r in fit["rows"]]
+        return [(make, r[1], r[2], r[5]) for r in fit["rows"]]
+
+    chosen = top_groups(rows, "make_name", makes)
+    # The makes' jobs are independent, so they are submitted together.
+    with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
+        out = [row for part in pool.map(fit_make, chosen) for row in part]
     return spark.createDataFrame(out, "make_name string, term string, beta double, std_error double")
 
 
