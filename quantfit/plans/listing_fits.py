@@ -104,10 +104,12 @@ def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower triangle of sum x_i x_j over all model rows of the listing design."""
     spec, d = _given_design(spark, data_dir)
     terms = spec.terms
-    sums = S.sufficient_sums(d.select("y", "x"), spec.p, [], {}, None).filter(F.col("quantity") == "gram")
-    names = F.array(*[F.lit(t) for t in terms])
-    return sums.select(F.col("i").cast("int"), F.col("j").cast("int"), F.get(names, F.col("i")).alias("term_i"),
-                       F.get(names, F.col("j")).alias("term_j"), "value")
+    try:
+        sums = S.sufficient_sums(d.select("y", "x"), spec.p, [], {}, None).filter(F.col("quantity") == "gram")
+        rows = [(int(r["i"]), int(r["j"]), terms[r["i"]], terms[r["j"]], float(r["value"])) for r in sums.collect()]
+    finally:
+        d.unpersist()
+    return spark.createDataFrame(rows, "i int, j int, term_i string, term_j string, value double")
 
 
 def score_vector(spark: SparkSession, data_dir: str) -> DataFrame:
