@@ -226,10 +226,10 @@ DIRECT_VALUES = 10_000_000
 _BAND_GRID = (0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5)
 
 
-def _dot(p: int):
-    expr = F.col("x")[0] * F.col("beta")[0]
+def _dot(p: int, beta: str = "beta"):
+    expr = F.col("x")[0] * F.col(beta)[0]
     for k in range(1, p):
-        expr = expr + F.col("x")[k] * F.col("beta")[k]
+        expr = expr + F.col("x")[k] * F.col(beta)[k]
     return expr
 
 
@@ -291,63 +291,76 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
     else:
         pilot = exact_fits(pilot_rows, p, taus, keys, names).select(
             *keys, "tau", F.coalesce("beta", zeros).alias("beta"))
-    rows = base.withColumn("tau", F.explode(F.array(*[F.lit(t) for t in taus])))
-    with_r = rows.join(pilot, keys + ["tau"]).withColumn("r0", F.col("y") - _dot(p)).drop("beta")
-    fracs = sorted({round(min(1.0, max(0.0, t + s * d)), 6) for t in taus for d in _BAND_GRID for s in (-1, 1)})
-    qs = with_r.groupBy(*keys, "tau").agg(
-        F.count(F.lit(1)).alias("n_g"), F.percentile_approx("r0", fracs, 20000).alias("q"))
+    # From here on every row is held once, with one residual, band side and check
+    # per level, so the cached table does not grow with the number of levels.
+    n_t = len(taus)
+    tau_arr = F.array(*[F.lit(t) for t in taus])
+    starts = _by_level(pilot, keys, taus, "beta", "_b")
+    with_r = base.join(starts, keys).select(
+        *keys, "y", "x", *[(F.col("y") - _dot(p, f"_b{m}")).alias(f"_r{m}") for m in range(n_t)])
+    fracs = {m: sorted({round(min(1.0, max(0.0, t + s * d)), 6) for d in _BAND_GRID for s in (-1, 1)})
+             for m, t in enumerate(taus)}
+    qs = with_r.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_g"),
+        *[F.percentile_approx(f"_r{m}", fracs[m], 20000).alias(f"_q{m}") for m in range(n_t)])
     # Band edges per group and level, chosen in Spark: the narrowest grid width whose
     # two-sided band holds about 3 (n p)^(2/3) rows; small groups keep every row.
     want = F.least(F.col("n_g").cast("double"), F.lit(3.0) * F.pow(F.col("n_g") * F.lit(float(p)), 2.0 / 3.0))
-    lo_expr = F.lit(None).cast("double")
-    hi_expr = F.lit(None).cast("double")
-    for t in taus:
+    everything = want >= F.col("n_g")
+    edges = []
+    for m, t in enumerate(taus):
         lo_t = F.lit(None).cast("double")
         hi_t = F.lit(None).cast("double")
         for d in reversed(_BAND_GRID):
             lo_f = round(max(0.0, t - d), 6)
             hi_f = round(min(1.0, t + d), 6)
             fits = F.lit(2.0 * d) * F.col("n_g") >= want
-            lo_v = F.col("q")[fracs.index(lo_f)] if lo_f > 0 else F.lit(None).cast("double")
-            hi_v = F.col("q")[fracs.index(hi_f)] if hi_f < 1 else F.lit(None).cast("double")
+            lo_v = F.col(f"_q{m}")[fracs[m].index(lo_f)] if lo_f > 0 else F.lit(None).cast("double")
+            hi_v = F.col(f"_q{m}")[fracs[m].index(hi_f)] if hi_f < 1 else F.lit(None).cast("double")
             lo_t = F.when(fits, lo_v).otherwise(lo_t)
             hi_t = F.when(fits, hi_v).otherwise(hi_t)
-        lo_expr = F.when(F.col("tau") == t, lo_t).otherwise(lo_expr)
-        hi_expr = F.when(F.col("tau") == t, hi_t).otherwise(hi_expr)
-    everything = want >= F.col("n_g")
-    bands = qs.select(*keys, "tau",
-                      F.when(everything, F.lit(None)).otherwise(lo_expr).cast("double").alias("lo"),
-                      F.when(everything, F.lit(None)).otherwise(hi_expr).cast("double").alias("hi"))
+        edges += [F.when(everything, F.lit(None)).otherwise(lo_t).cast("double").alias(f"_lo{m}"),
+                  F.when(everything, F.lit(None)).otherwise(hi_t).cast("double").alias(f"_hi{m}")]
     # Sketch merges need not repeat exactly, so the (small) band edges are fixed
     # in the checkpoint folder before any row is assigned a side.
     checkpoint_root(spark)
-    bands = bands.checkpoint(eager=True)
-    side = (F.when(F.col("lo").isNotNull() & (F.col("r0") < F.col("lo")), F.lit(-1))
-            .when(F.col("hi").isNotNull() & (F.col("r0") > F.col("hi")), F.lit(1)).otherwise(F.lit(0)))
-    data = with_r.join(bands, keys + ["tau"]).select(*keys, "tau", "y", "x", side.alias("side")).persist()
+    bands = qs.select(*keys, *edges).checkpoint(eager=True)
+    sides = F.array(*[
+        F.when(F.col(f"_lo{m}").isNotNull() & (F.col(f"_r{m}") < F.col(f"_lo{m}")), F.lit(-1))
+        .when(F.col(f"_hi{m}").isNotNull() & (F.col(f"_r{m}") > F.col(f"_hi{m}")), F.lit(1)).otherwise(F.lit(0))
+        for m in range(n_t)])
+    data = with_r.join(bands, keys).select(*keys, "y", "x", sides.alias("sides")).persist()
     data.count()
-    checkpoint_root(spark)
     held = [data]
     try:
         for round_no in range(1, max_rounds + 1):
-            band = data.filter(F.col("side") == 0).select(*keys, "tau", "y", "x")
-            globs = _array_sums(data.filter(F.col("side") != 0), keys + ["tau", "side"], p)
+            per_level = data.select(*keys, "y", "x", F.posexplode("sides").alias("_m", "side")) \
+                .withColumn("tau", F.get(tau_arr, F.col("_m")))
+            band = per_level.filter(F.col("side") == 0).select(*keys, "tau", "y", "x")
+            globs = _array_sums(per_level.filter(F.col("side") != 0), keys + ["tau", "side"], p)
             big = F.lit(1e12) * (F.lit(1.0) + F.aggregate("x", F.lit(0.0), lambda a, v: a + F.abs(v)))
             glob_rows = globs.select(*keys, "tau", (F.col("side") * big).alias("y"), "x")
             solved = _solve_with_tau(band.unionByName(glob_rows), p, keys, names).persist()
             held.append(solved)
-            check = data.join(solved, keys + ["tau"]).withColumn("r", F.col("y") - _dot(p))
             tol = F.lit(S.SNAP) * (F.lit(1.0) + F.abs("y"))
-            wrong = ((F.col("side") == -1) & (F.col("r") > tol)) | ((F.col("side") == 1) & (F.col("r") < -tol))
-            rs = F.when(F.abs("r") < tol, F.lit(0.0)).otherwise(F.col("r"))
-            stats = check.groupBy(*keys, "tau").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum(F.col("r") * (F.col("tau") - (F.col("r") < 0).cast("double"))).alias("loss_sum"),
-                F.sum((rs < 0).cast("long")).alias("below"),
-                F.sum((rs <= 0).cast("long")).alias("at_or_below"),
-                F.sum(wrong.cast("long")).alias("wrong"),
-                F.sum((F.col("side") == 0).cast("long")).alias("band_n"),
-            ).join(solved, keys + ["tau"]).withColumn("rounds", F.lit(round_no))
+            check = data.join(_by_level(solved, keys, taus, "beta", "_b"), keys).select(
+                *keys, "y", "x", "sides", *[(F.col("y") - _dot(p, f"_b{m}")).alias(f"_r{m}") for m in range(n_t)])
+            wrong = {m: ((F.get("sides", m) == -1) & (F.col(f"_r{m}") > tol))
+                     | ((F.get("sides", m) == 1) & (F.col(f"_r{m}") < -tol)) for m in range(n_t)}
+            aggs = [F.count(F.lit(1)).alias("n")]
+            for m, t in enumerate(taus):
+                r = F.col(f"_r{m}")
+                rs = F.when(F.abs(r) < tol, F.lit(0.0)).otherwise(r)
+                aggs += [F.sum(r * (F.lit(t) - (r < 0).cast("double"))).alias(f"loss_sum{m}"),
+                         F.sum((rs < 0).cast("long")).alias(f"below{m}"),
+                         F.sum((rs <= 0).cast("long")).alias(f"at_or_below{m}"),
+                         F.sum(wrong[m].cast("long")).alias(f"wrong{m}"),
+                         F.sum((F.get("sides", m) == 0).cast("long")).alias(f"band_n{m}")]
+            per_key = check.groupBy(*keys).agg(*aggs)
+            levels = F.array(*[F.struct(F.lit(t).alias("tau"), *[F.col(f"{c}{m}").alias(c) for c in (
+                "loss_sum", "below", "at_or_below", "wrong", "band_n")]) for m, t in enumerate(taus)])
+            stats = (per_key.select(*keys, "n", F.inline(levels)).join(solved, keys + ["tau"])
+                     .withColumn("rounds", F.lit(round_no)))
             # Small (one row per group and level): cached, then written out to cut the
             # round's lineage so the result survives the release of the round's tables.
             stats = stats.persist()
@@ -360,8 +373,8 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
                                     "below", "at_or_below", "rounds")
             if widest is not None and widest > band_budget:
                 raise RuntimeError(f"global fit band grew past {band_budget} rows in one group")
-            moved = check.select(*keys, "tau", "y", "x",
-                                 F.when(wrong, F.lit(0)).otherwise(F.col("side")).alias("side")).persist()
+            moved_sides = F.array(*[F.when(wrong[m], F.lit(0)).otherwise(F.get("sides", m)) for m in range(n_t)])
+            moved = check.select(*keys, "y", "x", moved_sides.alias("sides")).persist()
             moved.count()
             held.append(moved)
             data = moved
@@ -371,6 +384,13 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
             d.unpersist()
 
 
+def _by_level(fits: DataFrame, keys, taus, value: str, prefix: str) -> DataFrame:
+    """One row per group with ``value`` of each level in its own column (prefix + level index)."""
+    return fits.groupBy(*keys).agg(*[
+        F.first(F.when(F.col("tau") == F.lit(t), F.col(value)), ignorenulls=True).alias(f"{prefix}{m}")
+        for m, t in enumerate(taus)])
+
+
 def _solve_with_tau(rows: DataFrame, p: int, keys, names) -> DataFrame:
     """Exact fit per (keys..., tau) where tau is already a column of ``rows``."""
     schema = T.StructType([rows.schema[k] for k in keys] + [
