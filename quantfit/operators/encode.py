@@ -255,3 +255,30 @@ def level_drift(now_counts: DataFrame, saved: DataFrame) -> DataFrame:
         F.when(F.col("n_saved").isNull(), "new").when(F.col("n_now").isNull(), "gone")
         .otherwise("both").alias("status"),
     )
+
+
+def level_share_shift(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
+    """Level counts of two row sets side by side, with each side's share of its column and the gap.
+
+    Both inputs are ``(column_name, level, n)`` tables; a level missing on one
+    side counts 0 there. The join is a shuffle join on the small count tables,
+    so its cost follows the number of levels, not the number of rows.
+    """
+    a = left.select("column_name", "level", F.col("n").alias("n_a")).alias("a")
+    b = right.select("column_name", "level", F.col("n").alias("n_b")).alias("b")
+    same = (F.col("a.column_name") == F.col("b.column_name")) & F.col("a.level").eqNullSafe(F.col("b.level"))
+    both = a.join(b, same, "full_outer").select(
+        F.coalesce("a.column_name", "b.column_name").alias("column_name"),
+        F.when(F.col("a.column_name").isNotNull(), F.col("a.level")).otherwise(F.col("b.level")).alias("level"),
+        F.coalesce("n_a", F.lit(0)).cast("long").alias("n_a"),
+        F.coalesce("n_b", F.lit(0)).cast("long").alias("n_b"),
+    )
+    w = Window.partitionBy("column_name")
+    share_a = F.col("n_a") / F.sum("n_a").over(w)
+    share_b = F.col("n_b") / F.sum("n_b").over(w)
+    return both.select(
+        "column_name", "level",
+        F.col("n_a").alias(f"n_{left_name}"), F.col("n_b").alias(f"n_{right_name}"),
+        share_a.alias(f"share_{left_name}"), share_b.alias(f"share_{right_name}"),
+        (share_a - share_b).alias("share_diff"),
+    )

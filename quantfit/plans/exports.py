@@ -15,8 +15,11 @@ from quantfit.functions import text as tx
 from quantfit.operators.clean import (
     COLOR_FIELDS, FIRST_TOKEN_FIELDS, MEASURE_FIELDS, SQUASH_FIELDS, clean_listing_fields, wheel_system_rule,
 )
+from quantfit.operators import encode as enc
+from quantfit.operators.model_rows import model_rows
+from quantfit.plans.listings import levels_cte
 from quantfit.plans.tables import spread, table
-from quantfit.schema import KEPT_FIELDS, LISTING_COLUMNS, RAW_FIELDS
+from quantfit.schema import CATEGORICAL_PREDICTORS, KEPT_FIELDS, LISTING_COLUMNS, RAW_FIELDS
 from quantfit.session import scratch_path
 from quantfit.sources import exports as ex
 
@@ -152,6 +155,21 @@ def clean_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.parquet(result["listings"])
 
 
+def level_counts_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Levels of the categorical predictors on cleaned export rows beside the listing table.
+
+    Both sides are the model rows (complete model columns, positive price) of
+    their table, so a level whose share moved shows that a new export batch
+    differs from the rows the saved fits were learned on. The clean table is
+    written once and read back, so the complete-case filter runs on stored
+    columns instead of being pushed into (and repeating) the cleaning rules.
+    """
+    cleaned = write_clean_exports(_lines(spark, data_dir), out_dir or scratch_path(spark, "clean_exports"))
+    exported = enc.level_counts(model_rows(spark.read.parquet(cleaned["listings"])), CATEGORICAL_PREDICTORS)
+    listed = enc.level_counts(model_rows(table(spark, data_dir, "listings")), CATEGORICAL_PREDICTORS)
+    return enc.level_share_shift(exported, listed, "exports", "listings")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, export_lines as a view)
 
 _POS = {name: i + 1 for i, name in enumerate(RAW_FIELDS)}
@@ -292,5 +310,22 @@ def _clean_sql(name: str, kind: str) -> str:
 CLEAN_EXPORTS_SQL = _LINES_CTE + "select " + ", ".join(
     _clean_sql(name, kind) for name, kind in LISTING_COLUMNS) + " from rec"
 
+LEVEL_COUNTS_EXPORTS_SQL = f"""
+with e as ({levels_cte("(" + CLEAN_EXPORTS_SQL + ") as exported")} select * from levels),
+l as ({levels_cte()} select * from levels),
+b as (
+  select coalesce(e.column_name, l.column_name) as column_name,
+         case when e.column_name is not null then e.level else l.level end as level,
+         coalesce(e.n, 0)::bigint as n_exports, coalesce(l.n, 0)::bigint as n_listings
+  from e full join l on e.column_name = l.column_name and e.level is not distinct from l.level
+)
+select column_name, level, n_exports, n_listings,
+       n_exports / sum(n_exports) over (partition by column_name) as share_exports,
+       n_listings / sum(n_listings) over (partition by column_name) as share_listings,
+       n_exports / sum(n_exports) over (partition by column_name)
+         - n_listings / sum(n_listings) over (partition by column_name) as share_diff
+from b
+"""
+
 # Reading the archives back must give the lines exactly as exported.
 EXPORT_ARCHIVE_LINES_SQL = "select archive, line_no, line from export_lines"

@@ -357,6 +357,30 @@ def quantile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         d.unpersist()
 
 
+def coverage_by_segment(spark: SparkSession, data_dir: str, z: float = 2.0) -> DataFrame:
+    """Share of rows at or below each fitted quantile per make and body type, with a misfit flag.
+
+    A segment is flagged when its coverage lies more than ``z`` binomial
+    standard errors, sqrt(tau (1 - tau) / n), away from tau: the model's
+    additive level effects do not carry that segment at that level. The counts
+    are one grouped aggregate, partially combined in every task.
+    """
+    rows = model_rows(_listings(spark, data_dir))
+    spec, d, betas = _sweep(spark, data_dir)
+    try:
+        d2 = design(rows, spec, keep=("make_name", "body_type"))
+        per_tau = F.array(*[F.struct(F.lit(t).alias("tau"), (F.col("y") <= _fitted(b)).alias("hit"))
+                            for t, b in betas.items()])
+        cov = d2.select("make_name", "body_type", F.inline(per_tau)).groupBy("tau", "make_name", "body_type").agg(
+            F.count(F.lit(1)).alias("n"), F.avg(F.col("hit").cast("double")).alias("coverage"))
+        gap = F.col("coverage") - F.col("tau")
+        se = F.sqrt(F.col("tau") * (1 - F.col("tau")) / F.col("n"))
+        return cov.select("tau", "make_name", "body_type", F.col("n").cast("long").alias("n"), "coverage",
+                          gap.alias("gap"), (F.abs(gap) > F.lit(z) * se).alias("misfit"))
+    finally:
+        d.unpersist()
+
+
 def quantile_crossing_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and adjacent level pairs whose fitted quantiles cross."""
     spec, d, betas = _sweep(spark, data_dir)

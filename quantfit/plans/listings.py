@@ -214,13 +214,15 @@ def approx_distinct_vins_by_make(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, over tables as views)
 
-_MODEL_ROWS_CTE = """
+def model_rows_cte(source: str = "listings") -> str:
+    """``complete`` and ``model`` CTEs over ``source``, a table name or a parenthesised query."""
+    return """
 with complete as (
   select listing_id, price, back_legroom, city_fuel_economy, daysonmarket, engine_displacement, front_legroom,
          fuel_tank_volume, height, highway_fuel_economy, horsepower, length, mileage, seller_rating, wheelbase,
          width, year, body_type, engine_cylinders, exterior_color, franchise_dealer, fuel_type, has_accidents,
          interior_color, isCab, make_name, maximum_seating, owner_count, transmission_display, wheel_system
-  from listings
+  from {source}
   where price is not null and not isnan(price)
     and back_legroom is not null and not isnan(back_legroom)
     and city_fuel_economy is not null and not isnan(city_fuel_economy)
@@ -245,13 +247,19 @@ with complete as (
     and transmission_display is not null and wheel_system is not null
 ),
 model as (select *, ln(price) as y from complete where price > 0)
-"""
+""".format(source=source)
+
+
+_MODEL_ROWS_CTE = model_rows_cte()
 
 COMPLETE_MODEL_ROWS_SQL = _MODEL_ROWS_CTE + "select * from complete"
 
 LOG_PRICE_SQL = _MODEL_ROWS_CTE + "select listing_id, price, y from model"
 
-_LEVELS_CTE = _MODEL_ROWS_CTE + """,
+
+def levels_cte(source: str = "listings") -> str:
+    """Model-row CTEs over ``source`` plus ``levels (column_name, level, n)``."""
+    return model_rows_cte(source) + """,
 levels as (
   select column_name, level, count(*)::bigint as n from (
     select 'body_type' as column_name, body_type as level from model union all
@@ -271,6 +279,9 @@ levels as (
 )
 """
 
+
+_LEVELS_CTE = levels_cte()
+
 LEVEL_COUNTS_SQL = _LEVELS_CTE + "select column_name, level, n from levels"
 
 LEVEL_CUMULATIVE_SHARE_SQL = _LEVELS_CTE + """

@@ -59,3 +59,18 @@ def test_one_step_fit_improves_on_pilot(spark, prepared):
     assert step["loss_mean"] < step["loss0_mean"]
     assert fit["n_pilot"] == int(np.floor(np.sqrt(fit["n"]) * np.log(fit["n"]) + 0.5))
     assert all(r[4] > 0 and r[5] > 0 for r in fit["rows"])
+
+
+def test_segment_coverage_rolls_up_to_make_coverage(spark, sf001):
+    seg = L.coverage_by_segment(spark, sf001).toPandas()
+    by_make = L.quantile_coverage(spark, sf001).toPandas()
+    seg["hits"] = seg["n"] * seg["coverage"]
+    rolled = seg.groupby(["tau", "make_name"], as_index=False)[["n", "hits"]].sum()
+    rolled["coverage"] = rolled["hits"] / rolled["n"]
+    made = by_make[by_make["make_name"].notna()].merge(rolled, on=["tau", "make_name"], suffixes=("", "_seg"))
+    assert len(made) == by_make["make_name"].notna().sum()
+    assert (made["n"] == made["n_seg"]).all()
+    assert np.allclose(made["coverage"], made["coverage_seg"])
+    se = np.sqrt(seg["tau"] * (1 - seg["tau"]) / seg["n"])
+    assert ((seg["gap"] - (seg["coverage"] - seg["tau"])).abs() < 1e-12).all()
+    assert (seg["misfit"] == ((seg["coverage"] - seg["tau"]).abs() > 2 * se)).all()

@@ -49,6 +49,7 @@ CASES = {
     "listings_csv_roundtrip": (price_stats.listings_csv_roundtrip, price_stats.LISTINGS_CSV_ROUNDTRIP_SQL),
     "gram_matrix_by_shard": (simulation.gram_matrix_by_shard, simulation.GRAM_MATRIX_BY_SHARD_SQL),
     "clean_exports": (exports.clean_exports, exports.CLEAN_EXPORTS_SQL),
+    "level_counts_exports": (exports.level_counts_exports, exports.LEVEL_COUNTS_EXPORTS_SQL),
 }
 
 
