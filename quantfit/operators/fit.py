@@ -9,7 +9,9 @@
   preprocessing of Portnoy and Koenker: rows far above or below a pilot line
   are folded into two summed pseudo-rows, the remaining band is solved
   exactly, and a full pass checks that every folded row kept its side; rows
-  that did not are moved into the band and the band is solved again.
+  that did not are moved into the band and the band is solved again. A band
+  too large for one task is itself a quantile problem (band rows plus the two
+  summed rows), so it is solved by the same method one level down.
 """
 
 from __future__ import annotations
@@ -245,17 +247,21 @@ def _array_sums(df: DataFrame, keys, p: int) -> DataFrame:
 
 
 def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: int = 12,
-               band_budget: int = 5_000_000, start: dict | None = None,
-               direct_rows: int | None = None) -> DataFrame:
+               band_budget: int = 5_000_000, start: dict | DataFrame | None = None,
+               direct_rows: int | None = None, max_depth: int = 4, _depth: int = 0) -> DataFrame:
     """Exact quantile regression over all rows, per group and level.
 
     Returns ``(by..., tau, n, beta, loss_sum, loss_mean, below, at_or_below, rounds)``.
     ``direct_rows`` sets the largest group solved in one task without a band.
-    ``start`` ({tau: beta}, ungrouped fits only) replaces the internal pilot as the
-    line the band is centred on; a good start (such as a one-step fit) narrows
-    nothing but saves the pilot pass.
-    Only rows inside each group's band (about ``3 (n p)^(2/3)`` of them) are ever
+    ``start`` ({tau: beta} for ungrouped fits, or a DataFrame of
+    ``(by..., tau, beta)``) replaces the internal pilot as the line the band is
+    centred on; a good start (such as a one-step fit) saves the pilot pass.
+    Only rows inside each group's band (about ``3 (n p)^(2/3)`` of them) are
     gathered into a task; every other row contributes through two summed rows.
+    A band wider than ``band_budget`` rows is solved by this same function on
+    the band rows (started from the current line), down to ``max_depth``
+    levels: each level shrinks ``n`` to about ``3 (n p)^(2/3)``, so four levels
+    cover groups of about 10^10 rows with a 5 million row budget.
     """
     spark = design.sparkSession
     by = list(by)
@@ -285,7 +291,9 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
     m = F.greatest(F.lit(20.0 * p), F.sqrt("n_g") * F.log(F.col("n_g") + 1.0) * 2.0)
     pilot_rows = base.join(counts, keys).filter(u < m / F.col("n_g")).select(*keys, "y", "x")
     zeros = F.array(*[F.lit(0.0) for _ in range(p)])
-    if start is not None and not by:
+    if isinstance(start, DataFrame):
+        pilot = start.select(*keys, "tau", "beta")
+    elif start is not None and not by:
         pilot = spark.createDataFrame([(0, float(t), [float(b) for b in start[t]]) for t in taus],
                                       "_g int, tau double, beta array<double>")
     else:
@@ -298,29 +306,45 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
     starts = _by_level(pilot, keys, taus, "beta", "_b")
     with_r = base.join(starts, keys).select(
         *keys, "y", "x", *[(F.col("y") - _dot(p, f"_b{m}")).alias(f"_r{m}") for m in range(n_t)])
-    fracs = {m: sorted({round(min(1.0, max(0.0, t + s * d)), 6) for d in _BAND_GRID for s in (-1, 1)})
-             for m, t in enumerate(taus)}
-    qs = with_r.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_g"),
-        *[F.percentile_approx(f"_r{m}", fracs[m], 20000).alias(f"_q{m}") for m in range(n_t)])
-    # Band edges per group and level, chosen in Spark: the narrowest grid width whose
-    # two-sided band holds about 3 (n p)^(2/3) rows; small groups keep every row.
     want = F.least(F.col("n_g").cast("double"), F.lit(3.0) * F.pow(F.col("n_g") * F.lit(float(p)), 2.0 / 3.0))
     everything = want >= F.col("n_g")
     edges = []
-    for m, t in enumerate(taus):
-        lo_t = F.lit(None).cast("double")
-        hi_t = F.lit(None).cast("double")
-        for d in reversed(_BAND_GRID):
-            lo_f = round(max(0.0, t - d), 6)
-            hi_f = round(min(1.0, t + d), 6)
-            fits = F.lit(2.0 * d) * F.col("n_g") >= want
-            lo_v = F.col(f"_q{m}")[fracs[m].index(lo_f)] if lo_f > 0 else F.lit(None).cast("double")
-            hi_v = F.col(f"_q{m}")[fracs[m].index(hi_f)] if hi_f < 1 else F.lit(None).cast("double")
-            lo_t = F.when(fits, lo_v).otherwise(lo_t)
-            hi_t = F.when(fits, hi_v).otherwise(hi_t)
-        edges += [F.when(everything, F.lit(None)).otherwise(lo_t).cast("double").alias(f"_lo{m}"),
-                  F.when(everything, F.lit(None)).otherwise(hi_t).cast("double").alias(f"_hi{m}")]
+    if _depth == 0:
+        fracs = {m: sorted({round(min(1.0, max(0.0, t + s * d)), 6) for d in _BAND_GRID for s in (-1, 1)})
+                 for m, t in enumerate(taus)}
+        qs = with_r.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n_g"),
+            *[F.percentile_approx(f"_r{m}", fracs[m], 20000).alias(f"_q{m}") for m in range(n_t)])
+        # Band edges per group and level, chosen in Spark: the narrowest grid width whose
+        # two-sided band holds about 3 (n p)^(2/3) rows; small groups keep every row.
+        for m, t in enumerate(taus):
+            lo_t = F.lit(None).cast("double")
+            hi_t = F.lit(None).cast("double")
+            for d in reversed(_BAND_GRID):
+                lo_f = round(max(0.0, t - d), 6)
+                hi_f = round(min(1.0, t + d), 6)
+                fits = F.lit(2.0 * d) * F.col("n_g") >= want
+                lo_v = F.col(f"_q{m}")[fracs[m].index(lo_f)] if lo_f > 0 else F.lit(None).cast("double")
+                hi_v = F.col(f"_q{m}")[fracs[m].index(hi_f)] if hi_f < 1 else F.lit(None).cast("double")
+                lo_t = F.when(fits, lo_v).otherwise(lo_t)
+                hi_t = F.when(fits, hi_v).otherwise(hi_t)
+            edges += [F.when(everything, F.lit(None)).otherwise(lo_t).cast("double").alias(f"_lo{m}"),
+                      F.when(everything, F.lit(None)).otherwise(hi_t).cast("double").alias(f"_hi{m}")]
+    else:
+        # A band one level down: its two summed rows stand for many rows, so the
+        # solution is not at rank tau of the rows held here. The band is instead
+        # the rows nearest the inherited line, |r| <= h, with h the smallest grid
+        # quantile of |r| that holds about 3 (n p)^(2/3) rows.
+        shares = sorted({min(1.0, 2.0 * d) for d in _BAND_GRID})
+        qs = with_r.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n_g"),
+            *[F.percentile_approx(F.abs(f"_r{m}"), shares, 20000).alias(f"_q{m}") for m in range(n_t)])
+        for m in range(n_t):
+            h = F.lit(None).cast("double")
+            for k in reversed(range(len(shares))):
+                h = F.when(F.lit(shares[k]) * F.col("n_g") >= want, F.col(f"_q{m}")[k]).otherwise(h)
+            edges += [F.when(everything, F.lit(None)).otherwise(-h).cast("double").alias(f"_lo{m}"),
+                      F.when(everything, F.lit(None)).otherwise(h).cast("double").alias(f"_hi{m}")]
     # Sketch merges need not repeat exactly, so the (small) band edges are fixed
     # in the checkpoint folder before any row is assigned a side.
     checkpoint_root(spark)
@@ -330,8 +354,11 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
         .when(F.col(f"_hi{m}").isNotNull() & (F.col(f"_r{m}") > F.col(f"_hi{m}")), F.lit(1)).otherwise(F.lit(0))
         for m in range(n_t)])
     data = with_r.join(bands, keys).select(*keys, "y", "x", sides.alias("sides")).persist()
-    data.count()
+    # Building the cache and sizing the widest band (per group and level) is one pass.
+    widest = (data.select(*keys, F.posexplode("sides").alias("_m", "side")).filter(F.col("side") == 0)
+              .groupBy(*keys, "_m").count().agg(F.max("count")).first()[0]) or 0
     held = [data]
+    line = pilot
     try:
         for round_no in range(1, max_rounds + 1):
             per_level = data.select(*keys, "y", "x", F.posexplode("sides").alias("_m", "side")) \
@@ -340,8 +367,22 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
             globs = _array_sums(per_level.filter(F.col("side") != 0), keys + ["tau", "side"], p)
             big = F.lit(1e12) * (F.lit(1.0) + F.aggregate("x", F.lit(0.0), lambda a, v: a + F.abs(v)))
             glob_rows = globs.select(*keys, "tau", (F.col("side") * big).alias("y"), "x")
-            solved = _solve_with_tau(band.unionByName(glob_rows), p, keys, names).persist()
+            reduced = band.unionByName(glob_rows)
+            if widest <= band_budget:
+                solved = _solve_with_tau(reduced, p, keys, names).persist()
+            elif _depth + 1 < max_depth:
+                # Written out first, so the level below plans from a short lineage.
+                reduced = reduced.checkpoint(eager=True)
+                solved = _union_all([
+                    global_fit(reduced.filter(F.col("tau") == F.lit(t)).drop("tau"), p, [t], by=keys, names=names,
+                               max_rounds=max_rounds, band_budget=band_budget,
+                               start=line.filter(F.col("tau") == F.lit(t)), direct_rows=direct_rows,
+                               max_depth=max_depth, _depth=_depth + 1).select(*keys, "tau", "beta")
+                    for t in taus]).persist()
+            else:
+                raise RuntimeError(f"global fit band of {widest} rows exceeds {band_budget} at depth {_depth}")
             held.append(solved)
+            line = solved
             tol = F.lit(S.SNAP) * (F.lit(1.0) + F.abs("y"))
             check = data.join(_by_level(solved, keys, taus, "beta", "_b"), keys).select(
                 *keys, "y", "x", "sides", *[(F.col("y") - _dot(p, f"_b{m}")).alias(f"_r{m}") for m in range(n_t)])
@@ -366,13 +407,12 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
             stats = stats.persist()
             held.append(stats)
             stats = stats.checkpoint(eager=True)
-            n_wrong, widest = stats.agg(F.sum("wrong"), F.max("band_n")).first()
+            # Every wrongly folded row joins its band, so the next band sizes are exact.
+            n_wrong, widest = stats.agg(F.sum("wrong"), F.max(F.col("band_n") + F.col("wrong"))).first()
             if not n_wrong:
                 return stats.select(*by, "tau", "n", "beta", "loss_sum",
                                     (F.col("loss_sum") / F.col("n")).alias("loss_mean"),
                                     "below", "at_or_below", "rounds")
-            if widest is not None and widest > band_budget:
-                raise RuntimeError(f"global fit band grew past {band_budget} rows in one group")
             moved_sides = F.array(*[F.when(wrong[m], F.lit(0)).otherwise(F.get("sides", m)) for m in range(n_t)])
             moved = check.select(*keys, "y", "x", moved_sides.alias("sides")).persist()
             moved.count()
@@ -384,6 +424,13 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
             d.unpersist()
 
 
+def _union_all(frames) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def _by_level(fits: DataFrame, keys, taus, value: str, prefix: str) -> DataFrame:
     """One row per group with ``value`` of each level in its own column (prefix + level index)."""
     return fits.groupBy(*keys).agg(*[

@@ -137,3 +137,23 @@ def test_banded_global_fit_without_groups(spark):
         _, r = solve_quantile(X, y, tau)
         assert out[tau]["loss_sum"] == pytest.approx(check_loss(r, tau).sum(), rel=1e-9)
         assert out[tau]["rounds"] >= 1
+
+
+def test_global_fit_solves_oversized_bands_one_level_down(spark):
+    from quantfit.operators.solver import check_loss, solve_quantile
+
+    rng = np.random.default_rng(21)
+    n = 6000
+    X = np.column_stack([np.ones(n), rng.normal(size=n), rng.exponential(size=n)])
+    y = X @ [0.5, 1.5, -1.0] + rng.standard_cauchy(n)
+    y[:40] = 3.0  # repeated responses, so ties sit inside the band
+    d = spark.createDataFrame([(float(b), list(map(float, a))) for a, b in zip(X, y)],
+                              "y double, x array<double>").repartition(5)
+    # A band budget below the first band (about 2,400 rows) forces nested levels.
+    out = {r["tau"]: r for r in qf.global_fit(d, 3, [0.3, 0.8], direct_rows=0, band_budget=1500).collect()}
+    for tau in (0.3, 0.8):
+        _, r = solve_quantile(X, y, tau)
+        assert out[tau]["loss_sum"] == pytest.approx(check_loss(r, tau).sum(), rel=1e-9)
+        assert out[tau]["below"] <= n * tau <= out[tau]["at_or_below"]
+    with pytest.raises(RuntimeError, match="exceeds"):
+        qf.global_fit(d, 3, [0.3], direct_rows=0, band_budget=1500, max_depth=1).collect()
