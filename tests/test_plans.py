@@ -37,3 +37,15 @@ def test_ranks_avoid_a_single_partition_sort_of_rows(spark, sf001):
     assert "rangepartitioning" in plan.lower()
     assert "SinglePartition" not in plan
     assert "BatchEvalPython" not in _plan(simulation.rank_by_row_sum(spark, sf001))
+
+
+def test_export_level_shares_prune_and_count_partially(spark, sf001):
+    plan = _plan(exports.level_counts_exports(spark, sf001))
+    scans = [s for s in plan.split("FileScan parquet")[1:]]
+    assert len(scans) == 2
+    for scan in scans:
+        assert "IsNotNull(price)" in scan.split("PushedFilters:")[1].split("]")[0]
+        read = scan.split("ReadSchema:")[1].split("\n")[0]
+        assert "sp_name" not in read and "vin" not in read
+    assert plan.count("partial_count") == 2
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
