@@ -73,11 +73,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     checked = stored(bodies.join(keepers, F.col("digest") == F.col("d"))
                      .select("doc_id", "points", "digest", (F.col("body") == F.col("keep_body")).alias("same")), "checked")
     other = checked.where("not same").select("doc_id")
-    if other.isEmpty():
-        found = members
-    else:
-        apart = regrouped(members, bodies.join(other, "doc_id", "left_semi"))
-        found = apart
+    found = members if other.isEmpty() else regrouped(members, bodies.join(other, "doc_id", "left_semi"))
     return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest")
 
 
@@ -85,10 +81,11 @@ def regrouped(members: DataFrame, strays: DataFrame) -> DataFrame:
     """``members`` with groups of their own for texts that differ from the one their digest kept."""
     rows = members.join(strays.select("doc_id", "body"), "doc_id", "left")
     best = F.max(F.struct("points", (-F.col("doc_id")).alias("minus_id")))
-    groups = rows.groupBy("digest", "body").agg(best.alias("best"), F.count("*").alias("size"))
-    same = rows["digest"].eqNullSafe(groups["digest"]) & rows["body"].eqNullSafe(groups["body"])
-    return rows.join(groups, same).select(rows["doc_id"], rows["digest"], (-F.col("best.minus_id")).alias("keep_id"),
-                                          F.col("size").alias("group_size"))
+    groups = rows.groupBy(F.col("digest").alias("d"), F.col("body").alias("b")).agg(best.alias("best"),
+                                                                                   F.count("*").alias("group_size"))
+    same = F.col("digest").eqNullSafe(F.col("d")) & F.col("body").eqNullSafe(F.col("b"))
+    return rows.drop("keep_id", "group_size").join(groups, same).select(
+        "doc_id", "digest", (-F.col("best.minus_id")).alias("keep_id"), "group_size")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

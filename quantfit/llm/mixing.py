@@ -86,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
                    .select("doc_id", "source", "size", "source_size", "target", "served"), "queue")
 
     def finish(round_: Column) -> Column:
-        time = (round_ * F.col("source_size") + F.col("served")) / F.col("target")
+        time = F.try_divide(round_ * F.col("source_size") + F.col("served"), F.col("target"))  # null: nothing but empty texts
         return F.struct(F.coalesce(time, F.lit(0.0)).alias("time"), F.col("doc_id").alias("id"), round_.alias("round"))
 
     rounds = [F.lit(i) for i in range(repeats)]

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text whose suffixes a task sorts at a time.
-RUN_BYTES = 16 << 20
+RUN_BYTES = 8 << 20
 #: Suffixes compared with each other at a time after the merge.
 BATCH = 20_000
 
