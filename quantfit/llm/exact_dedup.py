@@ -9,14 +9,22 @@ suggests a copy: the full texts are compared before a document goes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfit.llm.tables import stored
 from quantfit.session import scratch_path
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, which takes no more room than it fills: stores are many and most of them small.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -24,21 +32,29 @@ def without_space(text: Column) -> Column:
     return F.coalesce(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""), F.lit(""))
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold within a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def update_state(marks: DataFrame, folder: str, state_dir: str) -> DataFrame:
     """Feed the digests in ``folder`` to the state; returns ``digest, best, group_size`` for all it holds."""
     spark: SparkSession = marks.sparkSession
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
-        seen = (spark.readStream.schema(marks.schema).parquet(folder).groupBy("digest")
-                .agg(F.max(F.struct("points", (-F.col("doc_id")).alias("minus_id"), "file")), F.count("*")))
-        (seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", state_dir)
-         .trigger(availableNow=True).start().awaitTermination())
-    finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+    seen = (spark.readStream.schema(marks.schema).parquet(folder).groupBy("digest")
+            .agg(F.max(F.struct("points", (-F.col("doc_id")).alias("minus_id"), "file")), F.count("*")))
+    (seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", state_dir)
+     .trigger(availableNow=True).start().awaitTermination())
     return spark.read.format("statestore").load(state_dir).select(
         "key.digest", F.col("value.max").alias("best"), F.col("value.count").alias("group_size"))
 
@@ -60,10 +76,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     folder = scratch_path(spark, "digests")
     marks.write.parquet(folder)
     marks = spark.read.schema(marks.schema).parquet(folder)
-    state = update_state(marks, folder, scratch_path(spark, "digest-state"))
-    members = stored(marks.join(state, "digest").select(
-        "doc_id", "points", "digest", (-F.col("best.minus_id")).alias("keep_id"), F.col("best.file").alias("keep_file"),
-        "group_size"), "members")
+    with settings(spark, STATE_SETTINGS):
+        state = update_state(marks, folder, scratch_path(spark, "digest-state"))
+        members = stored(marks.join(state, "digest").select(
+            "doc_id", "points", "digest", (-F.col("best.minus_id")).alias("keep_id"), F.col("best.file").alias("keep_file"),
+            "group_size"), "members")
 
     hits = members.where("group_size > 1")
     bodies = stored(texts.select("doc_id", "file", without_space(F.col("text")).alias("body"))
