@@ -6,44 +6,27 @@ These run on the driver over p-sized summaries only (never per data row).
 from __future__ import annotations
 
 import math
-from statistics import NormalDist
 
-_STD_NORMAL = NormalDist()
 
+def _fraction(a: float, b: float, x: float) -> float:
+    """The continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of the incomplete beta function.
 
-def norm_ppf(p: float) -> float:
-    return _STD_NORMAL.inv_cdf(p)
+    It is evaluated from the inside out, twice as deep each time, until the value
+    no longer changes.
+    """
+    def coefficient(n: int) -> float:
+        m = n // 2
+        scale = x / ((a + n - 1) * (a + n))
+        return -(a + m) * (a + b + m) * scale if n % 2 else m * (b - m) * scale
 
-
-def norm_pdf(x: float) -> float:
-    return _STD_NORMAL.pdf(x)
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the regularised incomplete beta function (Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+    depth, last = 16, math.nan
+    while True:
+        inner = 1.0
+        for n in range(depth, 0, -1):
+            inner = 1.0 + coefficient(n) / inner
+        if abs(inner - last) <= 1e-15 * abs(inner) or depth > 1 << 17:
+            return 1.0 / inner
+        depth, last = 2 * depth, inner
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -55,8 +38,8 @@ def betainc(a: float, b: float, x: float) -> float:
     lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
     front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+        return front * _fraction(a, b, x) / a
+    return 1.0 - front * _fraction(b, a, 1.0 - x) / b
 
 
 def t_two_sided_p(t: float, df: float) -> float | None:

@@ -8,11 +8,12 @@ small table. Applying a dictionary is a projection: kept levels become an
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantfit.operators.solver import SingularDesignError
 from quantfit.schema import MIN_LEVEL_SHARE, OTHER_LEVEL, keep_top_for
 
 # Dictionaries up to this many kept levels are applied as literal sets.
@@ -174,6 +175,28 @@ def encoding_from_dictionary(dictionary: DataFrame, columns, drop_baseline: bool
     return encoding_from_rows(rows, columns, drop_baseline)
 
 
+def with_present_baselines(encoding: Encoding, df: DataFrame) -> Encoding:
+    """A saved encoding fitted to the levels that ``df`` has once lumped.
+
+    The last saved level that occurs becomes the baseline; those after it get no
+    indicator. Any other saved level without rows would leave an empty column, so
+    such levels raise an error that names their terms.
+    """
+    columns = list(encoding.columns)
+    counted = level_counts(lump_levels(df.select(*columns), encoding), columns).select("column_name", "level")
+    present = {(r["column_name"], r["level"]) for r in counted.collect()}  # kept levels only
+    order, absent = {}, []
+    for c in columns:
+        levels = list(encoding.order.get(c, ()))
+        while levels and (c, levels[-1]) not in present:
+            levels.pop()
+        absent += [f"{c}_{level}" for level in levels if (c, level) not in present]
+        order[c] = tuple(levels)
+    if absent:
+        raise SingularDesignError(absent)
+    return replace(encoding, order=order)
+
+
 def learn_encoding(df: DataFrame, columns, keep_top=None, drop_baseline: bool = True):
     """Learn levels on ``df``; returns (dictionary DataFrame, Encoding).
 

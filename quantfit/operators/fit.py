@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from quantfit.functions.stats import t_two_sided_p
 from quantfit.operators import sums as S
 from quantfit.session import checkpoint_root
-from quantfit.operators.solver import SingularDesignError, check_loss, dependent_columns, solve_quantile
+from quantfit.operators.solver import SingularDesignError, check_loss, dependent_columns, solve_any_rank, solve_quantile
 
 _ND = NormalDist()
 
@@ -100,13 +100,16 @@ def exact_fit_schema(df: DataFrame, by) -> T.StructType:
     )
 
 
-def exact_fits(df: DataFrame, p: int, taus, by=(), names=None, inference: bool = False) -> DataFrame:
+def exact_fits(df: DataFrame, p: int, taus, by=(), names=None, inference: bool = False,
+               any_rank: bool = False) -> DataFrame:
     """Exact minimiser per group and level: one ``applyInPandas`` task per (by..., tau).
 
     ``df`` holds ``(by..., y, x)``; rows of a group must fit in one task. With
     ``inference`` each result also carries the Hall-Sheather bandwidth and the
     pilot sandwich variances. A singular group gets ``beta = null`` and an
-    ``error`` naming the terms, so one bad shard does not fail a whole job.
+    ``error`` naming the terms, so one bad shard does not fail a whole job. With
+    ``any_rank`` it is solved all the same, dependent terms at 0, and ``error``
+    still names them.
     """
     by = list(by)
     schema = exact_fit_schema(df, by)
@@ -126,7 +129,9 @@ def exact_fits(df: DataFrame, p: int, taus, by=(), names=None, inference: bool =
             beta, r = solve_quantile(X, y, tau, names)
         except SingularDesignError as e:
             row["error"] = str(e)
-            return pd.DataFrame([row], columns=schema.names)
+            if not any_rank:
+                return pd.DataFrame([row], columns=schema.names)
+            beta, r = solve_any_rank(X, y, tau)
         rs = snap(r, y)
         sd, iqr, h_silver = silverman_h(r) if len(r) > 1 else (float("nan"),) * 3
         row.update(beta=list(map(float, beta)), loss=float(check_loss(r, tau).sum()),
@@ -246,6 +251,18 @@ def _array_sums(df: DataFrame, keys, p: int) -> DataFrame:
     return arr.select(*keys, F.transform("s", lambda e: e["v"]).alias("x"))
 
 
+def attach(rows: DataFrame, values: DataFrame, keys) -> DataFrame:
+    """Add the columns of ``values`` to the rows of each group.
+
+    Ungrouped work (the single key ``_g``) has one row of values, sized by the
+    terms; it is read once and added as constants, without a join.
+    """
+    if list(keys) != ["_g"]:
+        return rows.join(values, list(keys))
+    only = values.drop("_g").first()
+    return rows.withColumns({f.name: F.lit(only[f.name]).cast(f.dataType) for f in values.drop("_g").schema})
+
+
 def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: int = 12,
                band_budget: int = 5_000_000, start: dict | DataFrame | None = None,
                direct_rows: int | None = None, max_depth: int = 4, _depth: int = 0) -> DataFrame:
@@ -289,7 +306,7 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
     # Pilot: a content-hashed subsample of about 2 sqrt(n) ln n rows per group.
     u = (F.pmod(F.xxhash64("y", "x"), F.lit(1 << 30)) / F.lit(float(1 << 30)))
     m = F.greatest(F.lit(20.0 * p), F.sqrt("n_g") * F.log(F.col("n_g") + 1.0) * 2.0)
-    pilot_rows = base.join(counts, keys).filter(u < m / F.col("n_g")).select(*keys, "y", "x")
+    pilot_rows = attach(base, counts, keys).filter(u < m / F.col("n_g")).select(*keys, "y", "x")
     zeros = F.array(*[F.lit(0.0) for _ in range(p)])
     if isinstance(start, DataFrame):
         pilot = start.select(*keys, "tau", "beta")
@@ -297,14 +314,15 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
         pilot = spark.createDataFrame([(0, float(t), [float(b) for b in start[t]]) for t in taus],
                                       "_g int, tau double, beta array<double>")
     else:
+        checkpoint_root(spark)
         pilot = exact_fits(pilot_rows, p, taus, keys, names).select(
-            *keys, "tau", F.coalesce("beta", zeros).alias("beta"))
+            *keys, "tau", F.coalesce("beta", zeros).alias("beta")).checkpoint(eager=True)
     # From here on every row is held once, with one residual, band side and check
     # per level, so the cached table does not grow with the number of levels.
     n_t = len(taus)
     tau_arr = F.array(*[F.lit(t) for t in taus])
     starts = _by_level(pilot, keys, taus, "beta", "_b")
-    with_r = base.join(starts, keys).select(
+    with_r = attach(base, starts, keys).select(
         *keys, "y", "x", *[(F.col("y") - _dot(p, f"_b{m}")).alias(f"_r{m}") for m in range(n_t)])
     want = F.least(F.col("n_g").cast("double"), F.lit(3.0) * F.pow(F.col("n_g") * F.lit(float(p)), 2.0 / 3.0))
     everything = want >= F.col("n_g")
@@ -353,7 +371,7 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
         F.when(F.col(f"_lo{m}").isNotNull() & (F.col(f"_r{m}") < F.col(f"_lo{m}")), F.lit(-1))
         .when(F.col(f"_hi{m}").isNotNull() & (F.col(f"_r{m}") > F.col(f"_hi{m}")), F.lit(1)).otherwise(F.lit(0))
         for m in range(n_t)])
-    data = with_r.join(bands, keys).select(*keys, "y", "x", sides.alias("sides")).persist()
+    data = attach(with_r, bands, keys).select(*keys, "y", "x", sides.alias("sides")).persist()
     # Building the cache and sizing the widest band (per group and level) is one pass.
     widest = (data.select(*keys, F.posexplode("sides").alias("_m", "side")).filter(F.col("side") == 0)
               .groupBy(*keys, "_m").count().agg(F.max("count")).first()[0]) or 0
@@ -384,7 +402,7 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
             held.append(solved)
             line = solved
             tol = F.lit(S.SNAP) * (F.lit(1.0) + F.abs("y"))
-            check = data.join(_by_level(solved, keys, taus, "beta", "_b"), keys).select(
+            check = attach(data, _by_level(solved, keys, taus, "beta", "_b"), keys).select(
                 *keys, "y", "x", "sides", *[(F.col("y") - _dot(p, f"_b{m}")).alias(f"_r{m}") for m in range(n_t)])
             wrong = {m: ((F.get("sides", m) == -1) & (F.col(f"_r{m}") > tol))
                      | ((F.get("sides", m) == 1) & (F.col(f"_r{m}") < -tol)) for m in range(n_t)}

@@ -22,14 +22,6 @@ def pilot_size(n: F.Column) -> F.Column:
     return F.least(F.round(F.sqrt(n) * F.log(n)), n).cast("long")
 
 
-def pilot_size_value(n: int) -> int:
-    import math
-
-    if n <= 1:
-        return n
-    return int(min(n, math.floor(math.sqrt(n) * math.log(n) + 0.5)))
-
-
 def bernoulli_pilot(df: DataFrame, keys, fraction: float = 0.01, seed: int = 42, u: str = "u") -> DataFrame:
     """Keyed Bernoulli sample: rows with ``u < fraction``; repeated rows fall in or out together."""
     return df.withColumn(u, key_uniform(seed, *keys)).filter(F.col(u) < F.lit(float(fraction)))
@@ -44,24 +36,30 @@ def smallest_by(df: DataFrame, score: str, n, tie=(), by=(), slack: float = 4.0)
     too few rows the threshold widens and the step repeats.
     """
     by = list(by)
-    keys = by if by else ["_g"]
-    data = df if by else df.withColumn("_g", F.lit(0))
-    counts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_total"))
     target = n(F.col("_total")) if callable(n) else F.lit(int(n))
     want = counts.withColumn("_want", F.least(target.cast("long"), F.col("_total")))
+    if by:
+        data = df.join(want, by)
+    else:  # two numbers, read once and used as constants
+        numbers = want.first()
+        data = df.withColumns({c: F.lit(numbers[c]).cast("long") for c in ("_total", "_want")})
     factor = 1.0
     while True:
         thr = F.least(F.lit(1.0), (F.col("_want") + F.lit(slack * factor) * F.sqrt("_want") + F.lit(10.0 * factor))
                       / F.col("_total"))
-        kept = data.join(want, keys).filter(F.col(score) < thr)
-        got = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("_got"))
-        short = want.join(got, keys, "left").filter(F.coalesce("_got", F.lit(0)) < F.col("_want"))
-        if short.limit(1).count() == 0:
+        kept = data.filter(F.col(score) < thr)
+        if by:
+            got = kept.groupBy(*by).agg(F.count(F.lit(1)).alias("_got"))
+            short = not want.join(got, by, "left").filter(F.coalesce("_got", F.lit(0)) < F.col("_want")).isEmpty()
+        else:
+            short = kept.count() < numbers["_want"]
+        if not short:
             break
         factor *= 4.0
-    w = Window.partitionBy(*keys).orderBy(F.col(score), *[F.col(c) for c in tie])
+    w = Window.partitionBy(*by).orderBy(F.col(score), *[F.col(c) for c in tie])
     ranked = kept.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= F.col("_want"))
-    return ranked.drop("_total", "_want", "_rank", *([] if by else ["_g"]))
+    return ranked.drop("_total", "_want", "_rank")
 
 
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index in partition

@@ -140,3 +140,14 @@ def solve_quantile(X: np.ndarray, y: np.ndarray, tau: float, names=None, max_ite
     XB = X[B]
     beta = np.linalg.solve(XB, y[B])
     return beta, y - X @ beta
+
+
+def solve_any_rank(X: np.ndarray, y: np.ndarray, tau: float):
+    """``solve_quantile`` for designs of any rank: terms that depend on earlier ones get coefficient 0."""
+    dependent = set(dependent_columns(X))
+    free = [k for k in range(X.shape[1]) if k not in dependent]
+    beta = np.zeros(X.shape[1])
+    if not free:
+        return beta, np.asarray(y, dtype=float)
+    beta[free], r = solve_quantile(X[:, free], y, tau)
+    return beta, r

@@ -71,6 +71,8 @@ def prepared_design(spark: SparkSession, listings: DataFrame, saved_stats: DataF
     stats = prof.stats_by_name(saved_stats) if saved_stats is not None else None
     encoding = (enc.encoding_from_dictionary(saved_levels, categorical)
                 if saved_levels is not None else None)
+    if encoding is not None:
+        encoding = enc.with_present_baselines(encoding, rows)
     spec, stats_df, dictionary = learn_spec(rows, categorical=categorical, stats=stats, encoding=encoding)
     d = design(rows, spec, keep=("listing_id",))
     d = d.withColumn("u", key_uniform(PILOT_SEED, "listing_id")).persist()
@@ -212,14 +214,26 @@ def global_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- pilot + one step
 
-def fit_design(spark: SparkSession, d: DataFrame, spec: DesignSpec, taus, names=None) -> dict:
-    """Pilot-and-one-step fit of a persisted design ``(listing_id, u, y, x)``; p-sized result."""
+def fit_design(spark: SparkSession, d: DataFrame, spec: DesignSpec, taus, names=None, widen: bool = False) -> dict:
+    """Pilot-and-one-step fit of a persisted design ``(listing_id, u, y, x)``; p-sized result.
+
+    With ``widen``, a pilot whose design is singular is drawn twice as large until
+    it is not, or holds every row.
+    """
     taus = [float(t) for t in taus]
     terms = names or spec.terms
-    pilot = smallest_by(d, "u", pilot_size, tie=("listing_id",)).select("y", "x")
-    fits = {r["tau"]: r for r in qf.exact_fits(pilot, spec.p, taus, names=terms, inference=True).collect()}
+    times, rows = 1, d.count() if widen else 0
+    while True:
+        pilot = smallest_by(d, "u", lambda n, times=times: pilot_size(n) * times, tie=("listing_id",)).select("y", "x")
+        fits = {r["tau"]: r for r in qf.exact_fits(pilot, spec.p, taus, names=terms, inference=True).collect()}
+        singular = [fits[t]["error"] for t in taus if t in fits and fits[t]["beta"] is None]
+        if not singular or not fits[taus[0]]["n"] < rows:
+            break
+        times *= 2
+    if singular:
+        raise SingularDesignError(singular[0].partition(": ")[2].split(", "))
     for t in taus:
-        if fits[t]["beta"] is None or fits[t]["pilot_var"] is None:
+        if fits[t]["pilot_var"] is None:
             raise ValueError(fits[t]["error"] or "pilot fit failed")
     n_pilot = int(fits[taus[0]]["n"])
     beta0 = {t: np.asarray(fits[t]["beta"]) for t in taus}
@@ -271,10 +285,13 @@ def model_tables(spark: SparkSession, fit: dict, stats_df, dictionary) -> dict:
 
 def fit_quantiles(spark: SparkSession, listings: DataFrame, taus, out_dir: str | None = None,
                   saved_stats=None, saved_levels=None) -> tuple[DataFrame, dict]:
-    """Fit, save the model keyed by tau, and return the coefficient table."""
+    """Fit, save the model keyed by tau, and return the coefficient table.
+
+    With saved levels, a pilot that lacks one of them is widened.
+    """
     _, spec, stats_df, dictionary, d = prepared_design(spark, listings, saved_stats, saved_levels)
     try:
-        fit = fit_design(spark, d, spec, taus)
+        fit = fit_design(spark, d, spec, taus, widen=saved_levels is not None)
     finally:
         d.unpersist()
     out = out_dir or scratch_path(spark, "model")
@@ -421,14 +438,10 @@ def fit_by_make(spark: SparkSession, data_dir: str, makes: int = 5, tau: float =
 
     def fit_make(make):
         group = listings.filter(F.col("make_name") == F.lit(make))
+        _, spec, _, _, d = prepared_design(spark, group, categorical=categorical)
         try:
-            _, spec, _, _, d = prepared_design(spark, group, categorical=categorical)
-        except ValueError as e:
-            log.warning("fit_by_make: skipping make %r: %s", make, e)
-            return []
-        try:
-            fit = fit_design(spark, d, spec, [tau])
-        except (SingularDesignError, ValueError, np.linalg.LinAlgError) as e:
+            fit = fit_design(spark, d, spec, [tau], widen=True)
+        except SingularDesignError as e:
             log.warning("fit_by_make: skipping make %r with a singular design: %s", make, e)
             return []
         finally:
@@ -455,7 +468,11 @@ def mean_losses(design_df: DataFrame, p: int, tau: float, betas: dict) -> dict:
 
 def compare_estimators_listings(spark: SparkSession, data_dir: str, tau: float = 0.5,
                                 block_rows: int = 10000) -> DataFrame:
-    """Global, one-shot, pilot and one-step median fits, in listing-id order and in row-sum order."""
+    """Global, one-shot, pilot and one-step median fits, in listing-id order and in row-sum order.
+
+    Every block counts in the one-shot mean; a term that a block cannot tell from
+    earlier ones is 0 there.
+    """
     _, spec, _, _, d = prepared_design(spark, _listings(spark, data_dir))
     p, terms = spec.p, spec.terms
     try:
@@ -469,9 +486,8 @@ def compare_estimators_listings(spark: SparkSession, data_dir: str, tau: float =
         blocks = stored.unionByName(ordered).withColumn(
             "block", F.floor((F.col("pos") - 1) / F.lit(float(block_rows))).cast("long"))
         shard_fits = qf.exact_fits(blocks.select("order_kind", "block", "y", "x"), p, [tau],
-                                   by=["order_kind", "block"], names=terms)
-        ok = shard_fits.filter(F.col("beta").isNotNull())
-        means = ok.select("order_kind", F.posexplode("beta").alias("k", "b")).groupBy("order_kind", "k") \
+                                   by=["order_kind", "block"], names=terms, any_rank=True)
+        means = shard_fits.select("order_kind", F.posexplode("beta").alias("k", "b")).groupBy("order_kind", "k") \
             .agg(F.avg("b").alias("b")).collect()
         one_shot = {}
         for r in means:
@@ -487,8 +503,6 @@ def compare_estimators_listings(spark: SparkSession, data_dir: str, tau: float =
     for kind in ("stored", "sorted"):
         for method in ("global", "one_shot", "pilot", "one_step"):
             key = f"one_shot:{kind}" if method == "one_shot" else method
-            if key not in betas:
-                continue
             out += [(kind, method, term, float(betas[key][k]), losses[key]) for k, term in enumerate(terms)]
     return spark.createDataFrame(out, "order_kind string, method string, term string, beta double, mean_loss double")
 

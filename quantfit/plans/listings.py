@@ -54,7 +54,7 @@ def top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which levels keep their own indicator: cumulative share within keep_top, or a tenth of rows."""
     decided = enc.top_levels(enc.level_counts(_rows(spark, data_dir), CATEGORICAL_PREDICTORS),
                              columns=CATEGORICAL_PREDICTORS)
-    return decided.select("column_name", "level", "n", "rank", "share", "cum_share", "keep_top", "kept")
+    return decided.select("column_name", "level", "n", "kept")
 
 
 def _encoding(rows: DataFrame):
@@ -355,7 +355,7 @@ ranked as (
 decided as (select *, (cum_share <= keep_top or share >= 0.1) and level is not null as kept from ranked)
 """
 
-TOP_LEVELS_SQL = _DECIDED_CTE + "select column_name, level, n, rank, share, cum_share, keep_top, kept from decided"
+TOP_LEVELS_SQL = _DECIDED_CTE + "select column_name, level, n, kept from decided"
 
 LEVEL_INDEX_SQL = _DECIDED_CTE + """,
 lumped as (
