@@ -73,11 +73,12 @@ def rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def named_fields(record_rows: DataFrame, keep: tuple[str, ...] | list[str], names=RAW_FIELDS) -> DataFrame:
-    """Select raw fields by header name, in the order of ``keep``; text is left unchanged."""
+def named_fields(record_rows: DataFrame, keep: tuple[str, ...] | list[str], names=RAW_FIELDS,
+                 carry=("line_id",)) -> DataFrame:
+    """Select raw fields by header name, in the order of ``keep``, after ``carry``; text is left unchanged."""
     pos = {name: i for i, name in enumerate(names)}
     return record_rows.select(
-        "line_id", *[F.get(F.col("fields"), pos[name]).alias(name) for name in keep]
+        *carry, *[F.get(F.col("fields"), pos[name]).alias(name) for name in keep]
     )
 
 
