@@ -46,8 +46,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Texts are equal when they are identical without ASCII white space; a null text
     counts as empty. Of equal texts the one with the most code points before that,
     then the smallest id, stays. Every row of ``docs`` has a row, also those that
-    go. Rows that share an id share its fate. ``digest`` is the SHA-2 of the text
-    without white space; texts that share one without being equal are told apart.
+    go. Rows that share id and text are judged alike. Without an id a row stays only
+    if all its copies lack one too. ``digest`` is the SHA-2 of the text without white
+    space; texts that share one without being equal are told apart by their ids.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
@@ -65,19 +66,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     hits = members.where("group_size > 1")
     bodies = stored(texts.select("doc_id", "file", without_space(F.col("text")).alias("body"))
-                    .join(hits.drop("group_size").hint("shuffle_hash"), "doc_id").distinct(), "hit-texts")
+                    .join(hits.drop("group_size").hint("shuffle_hash"), "doc_id")
+                    .where(F.sha2("body", digest_bits) == F.col("digest")).distinct(), "hit-texts")
     keepers = (bodies.where("doc_id = keep_id and file = keep_file")
                .select(F.col("digest").alias("d"), F.col("body").alias("keep_body")))
     checked = stored(bodies.join(keepers, F.col("digest") == F.col("d"))
-                     .select("doc_id", "points", "digest", (F.col("body") == F.col("keep_body")).alias("same")), "checked")
-    other = checked.where("not same").select("doc_id")
-    found = members if other.isEmpty() else regrouped(members, bodies.join(other, "doc_id", "left_semi"))
-    return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest")
+                     .select("doc_id", "digest", (F.col("body") == F.col("keep_body")).alias("same")), "checked")
+    other = checked.where("not same").select("doc_id", "digest")
+    found = members if other.isEmpty() else regrouped(members, bodies.join(other, ["doc_id", "digest"], "left_semi"))
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 
 def regrouped(members: DataFrame, strays: DataFrame) -> DataFrame:
     """``members`` with groups of their own for texts that differ from the one their digest kept."""
-    rows = members.join(strays.select("doc_id", "body"), "doc_id", "left")
+    rows = members.join(strays.select("doc_id", "digest", "body").distinct(), ["doc_id", "digest"], "left")
     best = F.max(F.struct("points", (-F.col("doc_id")).alias("minus_id")))
     groups = rows.groupBy(F.col("digest").alias("d"), F.col("body").alias("b")).agg(best.alias("best"),
                                                                                    F.count("*").alias("group_size"))
@@ -87,6 +89,10 @@ def regrouped(members: DataFrame, strays: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each distinct text."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """``docs`` with one row for each distinct text, also where ids repeat or are missing."""
+    def key(digest: Column) -> Column:  # in a struct, missing ids are equal
+        return F.struct(F.col("doc_id").cast("long").alias("id"), digest.alias("digest")).alias("__key")
+
+    kept = exact_duplicates(docs).where("kept").select(key(F.col("digest"))).distinct()
+    keyed = docs.select("*", key(F.sha2(without_space(F.col("text")), 256)))
+    return keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)

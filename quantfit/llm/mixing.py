@@ -119,7 +119,11 @@ def last_turn(turns: DataFrame, n: int, budget: float, rows_per_slot: int) -> Co
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: int = 2,
                     seed: int = 0) -> DataFrame:
-    """``docs`` as the mix takes them: rows left out are gone, rows taken twice appear twice."""
-    copies = mix_sources(docs, weights, share, repeats, seed).groupBy("doc_id").agg(F.max("copies").alias("__copies"))
-    taken = docs.join(copies.where("__copies > 0"), "doc_id")
+    """``docs`` as the mix takes them: rows left out are gone, rows taken twice appear twice.
+
+    Rows that share an id, or have none, are taken as often as the most taken of them.
+    """
+    copies = mix_sources(docs, weights, share, repeats, seed).groupBy(F.col("doc_id").alias("__id")).agg(
+        F.max("copies").alias("__copies"))
+    taken = docs.join(copies.where("__copies > 0"), F.col("doc_id").eqNullSafe(F.col("__id")))
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)

@@ -164,6 +164,12 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is not the smallest of its near-duplicate group."""
+    """``docs`` without the rows whose ``doc_id`` is not the smallest of its near-duplicate group.
+
+    An id that names several texts stays if it is the smallest for one of them.
+    Rows without an id stay.
+    """
     groups = near_duplicates(docs, words_per_shingle, distance)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    gone = (groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("smallest"))
+            .where("not smallest").select("doc_id"))
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from quantfit.llm import exact_dedup, simhash, suffix_dedup
+from quantfit.llm import exact_dedup, mixing, simhash, suffix_dedup
 from quantfit.llm.components import stars
 
 # Made-up texts: copies, copies up to white space, a long one, empty and missing ones.
@@ -44,6 +44,18 @@ def test_dropping_copies_keeps_columns_and_one_row_each(documents):
     assert exact_dedup.drop_exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids_lose_no_text(documents):
+    """Made-up rows: one id for two texts, one of them a copy of another document's, and texts without an id."""
+    docs = documents((1, "first text"), (1, "second text"), (2, "second  text"), (None, "no id"), (None, "noid"),
+                     (None, "another"), (3, "another"), (None, None))
+    left = exact_dedup.drop_exact_duplicates(docs)
+    assert sorted(plain(r["text"]) for r in left.collect()) == ["", "another", "firsttext", "noid", "secondtext"]
+    apart = documents((1, "first text"), (1, "second text"), (None, "no id"), (None, "another"))
+    assert simhash.drop_near_duplicates(apart).count() == 4
+    whole = mixing.mixed_documents(apart, share=2)
+    assert {r["text"] for r in whole.collect()} == {"first text", "second text", "no id", "another"}
+
+
 def slow_fingerprint(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + n]) for i in range(max(1, len(words) - n + 1))] if words else []
