@@ -3,7 +3,8 @@
 The learning steps work on the table of level counts (one row per column and
 level), never on data rows, so their windows are partitioned by column over a
 small table. Applying a dictionary is a projection: kept levels become an
-``InSet`` membership test when the dictionary is small, and a join otherwise.
+``InSet`` membership test. Only levels with an indicator of their own reach the
+driver; ``lump_by_dictionary`` joins columns that keep very many.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 
 from quantfit.operators.solver import SingularDesignError
 from quantfit.schema import MIN_LEVEL_SHARE, OTHER_LEVEL, keep_top_for
+from quantfit.session import scratch_path
+from quantfit.sources import stores
 
-# Dictionaries up to this many kept levels are applied as literal sets.
-INLINE_LEVEL_LIMIT = 20000
+# Columns that keep up to this many levels are compared with literals when lumping.
+INLINE_LEVELS = 5000
 
 
 def level_text(c: Column) -> Column:
@@ -134,13 +137,6 @@ class Encoding:
         return [f"{c}_{lv}" for c in self.columns for lv in self.indicator_levels(c)]
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str):
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} entries; use the join-based path")
-    return rows
-
-
 def encoding_from_rows(rows, columns, drop_baseline: bool = True) -> Encoding:
     """Build an Encoding from dictionary rows (``column_name, level, kept, position``).
 
@@ -166,12 +162,9 @@ def encoding_from_rows(rows, columns, drop_baseline: bool = True) -> Encoding:
 
 
 def encoding_from_dictionary(dictionary: DataFrame, columns, drop_baseline: bool = True) -> Encoding:
-    """Build an Encoding from a dictionary table; repeated rows are read once."""
-    rows = _bounded_collect(
-        dictionary.filter(F.col("kept") & F.col("column_name").isin(list(columns)))
-        .select("column_name", "level", "kept", "position").distinct(),
-        INLINE_LEVEL_LIMIT, "level dictionary",
-    )
+    """Build an Encoding from the kept levels of a dictionary table; repeated rows are read once."""
+    kept = dictionary.filter(F.col("kept") & F.col("column_name").isin(list(columns)))
+    rows = kept.select("column_name", "level", "kept", "position").distinct().collect()
     return encoding_from_rows(rows, columns, drop_baseline)
 
 
@@ -197,23 +190,24 @@ def with_present_baselines(encoding: Encoding, df: DataFrame) -> Encoding:
     return replace(encoding, order=order)
 
 
-def learn_encoding(df: DataFrame, columns, keep_top=None, drop_baseline: bool = True):
-    """Learn levels on ``df``; returns (dictionary DataFrame, Encoding).
+def learn_dictionary(df: DataFrame, columns, keep_top=None) -> DataFrame:
+    """The level dictionary of ``df``, written to the shared folder by the executors and read back.
 
-    The rows are scanned once for the counts; the ranking windows run over the
-    persisted counts, and the dictionary (one row per seen level) comes back
-    as a small local table, so later saves and lookups never rescan the rows.
+    It has one row per seen level and may be long; nothing of it reaches the driver.
     """
-    from quantfit.sources.stores import LEVELS_SCHEMA
-
     counts = level_counts(df, columns).persist()
     try:
         decided = top_levels(counts, keep_top, columns=list(columns))
-        rows = _bounded_collect(level_dictionary(decided), 10 * INLINE_LEVEL_LIMIT, "level dictionary")
+        path = stores.save_levels(level_dictionary(decided), scratch_path(df.sparkSession, "level-dictionary"))
     finally:
         counts.unpersist()
-    dictionary = df.sparkSession.createDataFrame([tuple(r) for r in rows], LEVELS_SCHEMA)
-    return dictionary, encoding_from_rows(rows, columns, drop_baseline)
+    return stores.load_levels(df.sparkSession, path)
+
+
+def learn_encoding(df: DataFrame, columns, keep_top=None, drop_baseline: bool = True):
+    """Learn levels on ``df``; returns (dictionary DataFrame, Encoding)."""
+    dictionary = learn_dictionary(df, columns, keep_top)
+    return dictionary, encoding_from_dictionary(dictionary, columns, drop_baseline)
 
 
 def lumped(c: Column, kept_levels) -> Column:
@@ -234,6 +228,24 @@ def lump_levels(df: DataFrame, encoding: Encoding, keep=()) -> DataFrame:
     return df.select(*out)
 
 
+def lump_by_dictionary(df: DataFrame, dictionary: DataFrame, columns, inline: int = INLINE_LEVELS) -> DataFrame:
+    """``lump_levels`` for dictionaries of any length.
+
+    A column that keeps more than ``inline`` levels is joined to them instead of
+    being compared with literals; the values are the same either way.
+    """
+    kept = (dictionary.where(F.col("kept") & F.col("level").isNotNull() & (F.col("level") != OTHER_LEVEL))
+            .select("column_name", "level").distinct())
+    sizes = dict(kept.groupBy("column_name").count().collect())
+    short = [c for c in columns if sizes.get(c, 0) <= inline]
+    out = lump_levels(df, encoding_from_dictionary(dictionary, short))
+    for c in (c for c in columns if c not in short):
+        own = kept.where(F.col("column_name") == c).select(F.col("level").alias("__level"))
+        out = (out.join(own, level_text(F.col(c)) == F.col("__level"), "left")
+               .withColumn(c, F.coalesce("__level", F.lit(OTHER_LEVEL))).drop("__level"))
+    return out
+
+
 def indicator_columns(encoding: Encoding, lumped_values: bool = False) -> list[Column]:
     """0/1 indicator expressions in encoding order (per column, baseline dropped)."""
     out = []

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import logging
 import math
+from datetime import datetime, timezone
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -256,9 +257,11 @@ def fit_design(spark: SparkSession, d: DataFrame, spec: DesignSpec, taus, names=
 
 
 def model_tables(spark: SparkSession, fit: dict, stats_df, dictionary) -> dict:
-    """The saved form of a fit: coefficients (with term positions and the pilot result),
-    covariance, column statistics and the level dictionary."""
+    """The saved form of a fit: coefficients (with term positions, the pilot result, and
+    the run's id and time), covariance, column statistics and the level dictionary."""
     terms = fit["terms"]
+    fitted_at = datetime.now(timezone.utc)
+    run_id = int(fitted_at.timestamp() * 1e6)
     coef_rows, cov_rows = [], []
     by_tau = {}
     for r in fit["rows"]:
@@ -266,7 +269,8 @@ def model_tables(spark: SparkSession, fit: dict, stats_df, dictionary) -> dict:
     for t, rows in by_tau.items():
         pr = fit["pilot"][t]
         for k, r in enumerate(rows):
-            coef_rows.append(r + (k, int(fit["n"]), int(fit["p"]), int(pr["n"]), float(fit["h"][t]), float(pr["loss"])))
+            coef_rows.append(r + (k, int(fit["n"]), int(fit["p"]), int(pr["n"]), float(fit["h"][t]), float(pr["loss"]),
+                                   run_id, fitted_at))
         cov = fit["step"][t]["cov"]
         for i in range(len(terms)):
             for j in range(i + 1):
@@ -274,7 +278,8 @@ def model_tables(spark: SparkSession, fit: dict, stats_df, dictionary) -> dict:
     coef_schema = T.StructType(COEF_SCHEMA.fields + [
         T.StructField("position", T.IntegerType()), T.StructField("n_rows", T.LongType()),
         T.StructField("p", T.IntegerType()), T.StructField("n_pilot", T.LongType()),
-        T.StructField("bandwidth", T.DoubleType()), T.StructField("pilot_loss", T.DoubleType())])
+        T.StructField("bandwidth", T.DoubleType()), T.StructField("pilot_loss", T.DoubleType()),
+        T.StructField("run_id", T.LongType()), T.StructField("fitted_at", T.TimestampType())])
     return {
         "coefficients": spark.createDataFrame(coef_rows, coef_schema),
         "covariance": spark.createDataFrame(cov_rows, "tau double, i int, j int, term_i string, term_j string, value double"),
@@ -284,14 +289,14 @@ def model_tables(spark: SparkSession, fit: dict, stats_df, dictionary) -> dict:
 
 
 def fit_quantiles(spark: SparkSession, listings: DataFrame, taus, out_dir: str | None = None,
-                  saved_stats=None, saved_levels=None) -> tuple[DataFrame, dict]:
+                  saved_stats=None, saved_levels=None, widen: bool = False) -> tuple[DataFrame, dict]:
     """Fit, save the model keyed by tau, and return the coefficient table.
 
-    With saved levels, a pilot that lacks one of them is widened.
+    With ``widen`` or saved levels, a pilot that lacks a level is widened.
     """
     _, spec, stats_df, dictionary, d = prepared_design(spark, listings, saved_stats, saved_levels)
     try:
-        fit = fit_design(spark, d, spec, taus, widen=saved_levels is not None)
+        fit = fit_design(spark, d, spec, taus, widen=widen or saved_levels is not None)
     finally:
         d.unpersist()
     out = out_dir or scratch_path(spark, "model")
@@ -511,15 +516,16 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price quantiles of today's model rows from the latest saved run at each level.
 
     The design uses the saved statistics and level dictionary; a saved term that
-    today's design lacks contributes nothing, and a design term the run lacks
-    gets coefficient 0.
+    the design lacks contributes nothing, and a design term the run lacks gets
+    coefficient 0. ``unused_terms`` and ``absent_terms`` count them for each run,
+    and their names are logged, so a run that fits the dictionary badly shows.
     """
     rows = model_rows(_listings(spark, data_dir))
     stats = prof.stats_by_name(table(spark, data_dir, "saved_stats"))
     encoding = enc.encoding_from_dictionary(table(spark, data_dir, "saved_levels"), CATEGORICAL_PREDICTORS)
     spec = DesignSpec(numeric=tuple(NUMERIC_PREDICTORS), stats=stats, encoding=encoding)
     runs = table(spark, data_dir, "model_runs").select("run_id", "tau", "fitted_at", "term", "beta").distinct()
-    latest = runs.groupBy("tau").agg(F.max_by("run_id", "fitted_at").alias("run_id"))
+    latest = runs.groupBy("tau").agg(F.max_by("run_id", F.struct("fitted_at", "run_id")).alias("run_id"))
     coef = runs.join(latest, ["tau", "run_id"]).collect()
     by_run: dict = {}
     for r in coef:
@@ -528,7 +534,12 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     d = design(rows, spec)
     structs = []
     for (run_id, tau), terms in sorted(by_run.items(), key=lambda kv: kv[0][1]):
+        unused, absent = sorted(terms.keys() - index.keys()), [t for t in index if t not in terms]
+        if unused or absent:
+            log.warning("run %s at %s: saved terms without a column %s, columns without a coefficient %s",
+                        run_id, tau, unused, absent)
         fitted = sum((F.col("x")[index[t]] * F.lit(float(b)) for t, b in terms.items() if t in index), F.lit(0.0))
         structs.append(F.struct(F.lit(run_id).cast("long").alias("run_id"), F.lit(float(tau)).alias("tau"),
-                                fitted.alias("fitted_log_price")))
+                                fitted.alias("fitted_log_price"), F.lit(len(unused)).alias("unused_terms"),
+                                F.lit(len(absent)).alias("absent_terms")))
     return d.select("listing_id", F.inline(F.array(*structs))).withColumn("fitted_price", F.exp("fitted_log_price"))

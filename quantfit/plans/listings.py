@@ -64,8 +64,8 @@ def _encoding(rows: DataFrame):
 def lump_rare_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical values with lumped and unseen levels replaced by 000_OTHERS."""
     rows = _rows(spark, data_dir)
-    _, encoding = _encoding(rows)
-    return enc.lump_levels(rows.select("listing_id", *CATEGORICAL_PREDICTORS), encoding)
+    dictionary = enc.learn_dictionary(rows, CATEGORICAL_PREDICTORS)
+    return enc.lump_by_dictionary(rows.select("listing_id", *CATEGORICAL_PREDICTORS), dictionary, CATEGORICAL_PREDICTORS)
 
 
 def level_index(spark: SparkSession, data_dir: str) -> DataFrame:

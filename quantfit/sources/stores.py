@@ -49,13 +49,14 @@ def load_levels(spark: SparkSession, path: str) -> DataFrame:
 def save_model(tables: dict[str, DataFrame], path: str) -> str:
     """Write each table of a fitted model under ``path/<table>``, partitioned by tau where present.
 
-    The tables are small and independent, so they are written as concurrent jobs.
+    Each model has a folder of its own. The tables are small and independent, so
+    they are written as concurrent jobs.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     def write(item):
         name, df = item
-        writer = df.write.mode("append")
+        writer = df.write.mode("errorifexists")
         if "tau" in df.columns:
             writer = writer.partitionBy("tau")
         writer.parquet(f"{path}/{name}")

@@ -39,6 +39,19 @@ def test_dictionary_round_trip_encodes_new_rows(spark, scratch):
     assert lumped[2] == "000_OTHERS" and lumped[3] == "000_OTHERS"
 
 
+def test_levels_without_number_are_lumped_by_join(spark):
+    df = spark.range(250_000).selectExpr("id", "lpad(id, 6, '0') as many", "if(id % 10 = 0, 'rare' || id, 'common') as few")
+    dictionary = enc.learn_dictionary(df, ["many", "few"], {"many": 0.5, "few": 0.95})
+    assert dictionary.where("column_name = 'many'").count() == 250_001  # and the lumped total
+    got = enc.lump_by_dictionary(df, dictionary, ["many", "few"])
+    assert got.columns == df.columns
+    assert got.where("many = if(id < 125000, lpad(id, 6, '0'), '000_OTHERS')").count() == 250_000
+    small = df.where("id < 2000")
+    learned = enc.learn_dictionary(small, ["many", "few"], 0.7)
+    joined, compared = (enc.lump_by_dictionary(small, learned, ["many", "few"], inline=n) for n in (0, 5000))
+    assert joined.exceptAll(compared).isEmpty() and compared.exceptAll(joined).isEmpty()
+
+
 def test_expand_array_and_vectors(spark):
     from pyspark.ml.linalg import Vectors
 
