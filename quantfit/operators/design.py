@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quantfit.operators import encode as enc
-from quantfit.operators.model_rows import model_rows
 from quantfit.operators.profile import column_stats, stats_by_name
 from quantfit.schema import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS, RESPONSE
 
@@ -71,15 +70,6 @@ def design(rows: DataFrame, spec: DesignSpec, keep=("listing_id",), y: str = "y"
     return rows.select(*keep, F.col(y).alias("y"), x)
 
 
-def listing_design(listings: DataFrame, keep_top=None, stats=None, encoding=None,
-                   categorical=CATEGORICAL_PREDICTORS, keep=("listing_id",)):
-    """Model rows of the listings and their design; returns (design_df, spec, stats_df, dictionary_df)."""
-    rows = model_rows(listings)
-    spec, stats_df, dictionary = learn_spec(rows, categorical=categorical, keep_top=keep_top,
-                                            stats=stats, encoding=encoding)
-    return design(rows, spec, keep=keep), spec, stats_df, dictionary
-
-
 def expand_array(df: DataFrame, column: str, names=None, size: int | None = None, keep=()) -> DataFrame:
     """Turn an array (or ML vector) column into one named column per element.
 

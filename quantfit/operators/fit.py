@@ -507,21 +507,23 @@ def grouped_one_step(design: DataFrame, p: int, taus, coef: DataFrame, by) -> Da
     return sums.groupBy(*by).cogroup(coef.groupBy(*by)).applyInPandas(update, schema)
 
 
-def fit_groups(df: DataFrame, p: int, taus, by, names=None, task_rows: int = 200_000) -> DataFrame:
+def fit_groups(df: DataFrame, p: int, taus, by, names=None, task_rows: int = 200_000,
+               any_rank: bool = False) -> DataFrame:
     """Exact fit per group whatever the group sizes: (by..., tau, n, beta, loss).
 
     Groups of at most ``task_rows`` rows are solved in one task each; larger
     groups (a hot shard or replicate) go through :func:`global_fit`, whose band
-    keeps every task bounded. Singular groups get ``beta = null``.
+    keeps every task bounded. Singular groups get ``beta = null``, or with ``any_rank`` a fit whose
+    dependent terms are 0; a singular group above ``task_rows`` raises an error.
     """
     by = list(by)
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     big_keys = sizes.filter(F.col("_n") > task_rows).select(*by)
     if big_keys.limit(1).count() == 0:
-        return exact_fits(df, p, taus, by, names).select(*by, "tau", "n", "beta", "loss")
+        return exact_fits(df, p, taus, by, names, any_rank=any_rank).select(*by, "tau", "n", "beta", "loss")
     small = df.join(sizes.filter(F.col("_n") <= task_rows).select(*by), by)
     large = df.join(big_keys, by)
-    small_fits = exact_fits(small, p, taus, by, names).select(*by, "tau", "n", "beta", "loss")
+    small_fits = exact_fits(small, p, taus, by, names, any_rank=any_rank).select(*by, "tau", "n", "beta", "loss")
     large_fits = global_fit(large, p, taus, by=by, names=names, direct_rows=task_rows).select(
         *by, "tau", "n", "beta", F.col("loss_sum").alias("loss"))
     return small_fits.unionByName(large_fits)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quantfit.functions.hashing import key_uniform
 from quantfit.session import checkpoint_root
 
 
@@ -22,11 +21,6 @@ def pilot_size(n: F.Column) -> F.Column:
     return F.least(F.round(F.sqrt(n) * F.log(n)), n).cast("long")
 
 
-def bernoulli_pilot(df: DataFrame, keys, fraction: float = 0.01, seed: int = 42, u: str = "u") -> DataFrame:
-    """Keyed Bernoulli sample: rows with ``u < fraction``; repeated rows fall in or out together."""
-    return df.withColumn(u, key_uniform(seed, *keys)).filter(F.col(u) < F.lit(float(fraction)))
-
-
 def smallest_by(df: DataFrame, score: str, n, tie=(), by=(), slack: float = 4.0) -> DataFrame:
     """The ``n`` rows with the smallest ``score`` per group (ties by ``tie``), exactly.
 

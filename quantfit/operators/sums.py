@@ -245,7 +245,3 @@ def unpack(rows, p: int, taus) -> dict:
         else:
             out[q][float(t)] = v
     return out
-
-
-def gram_long(rows_df: DataFrame) -> DataFrame:
-    return rows_df.filter(F.col("quantity") == "gram").select("i", "j", "value")

@@ -144,19 +144,21 @@ def pilot_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def shard_fits(draws: DataFrame) -> DataFrame:
     rows = design_rows(draws).join(blocks(draws), ["obs_id", "rep"])
     return qf.fit_groups(rows.select("rep", "order_kind", "shard", "y", "x"), len(TERMS), TAUS3,
-                         by=["rep", "order_kind", "shard"], names=TERMS)
+                         by=["rep", "order_kind", "shard"], names=TERMS, any_rank=True)
 
 
 def _average_shards(per_shard: DataFrame) -> DataFrame:
-    exploded = per_shard.filter(F.col("beta").isNotNull()).select(
-        "rep", "order_kind", "tau", F.posexplode("beta").alias("k", "b"))
+    exploded = per_shard.select("rep", "order_kind", "tau", F.posexplode("beta").alias("k", "b"))
     names = F.array(*[F.lit(t) for t in TERMS])
     return exploded.groupBy("rep", "order_kind", "tau", "k").agg(F.avg("b").alias("beta")).select(
         "rep", "order_kind", "tau", F.get(names, F.col("k")).alias("term"), "beta", "k")
 
 
 def one_shot_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unweighted mean of exact shard fits, per rep and order; per-shard fits kept in a side table."""
+    """Unweighted mean of exact shard fits, per rep and order; per-shard fits kept in a side table.
+
+    Every shard counts; a term that a shard cannot tell from earlier ones is 0 there.
+    """
     per_shard = shard_fits(_draws(spark, data_dir))
     out = out_dir or scratch_path(spark, "one_shot_fit")
     per_shard.select("rep", "order_kind", "shard", "tau", "n", "beta", "loss") \
@@ -189,20 +191,26 @@ def comparison(spark: SparkSession, draws: DataFrame) -> DataFrame:
         free = (glob.withColumn("method", F.lit("global"))
                 .unionByName(pil.select("rep", "tau", "beta").withColumn("method", F.lit("pilot")))
                 .unionByName(step.withColumn("method", F.lit("one_step"))))
-        kinds = F.array(F.lit("stored"), F.lit("sorted"))
-        every = (free.withColumn("order_kind", F.explode(kinds))
-                 .unionByName(shots.withColumn("method", F.lit("one_shot"))))
-        cached = every.persist()
-        every = cached.checkpoint(eager=True)
-        cached.unpersist()
-        packed = every.groupBy("rep").agg(F.collect_list(F.struct("order_kind", "tau", "method", "beta")).alias("fits"))
-        scored = rows.join(packed, "rep").select("rep", "y", "x", F.inline("fits"))
-        fitted = sum((F.col("x")[k] * F.col("beta")[k] for k in range(1, p)), F.col("x")[0] * F.col("beta")[0])
-        r = F.col("y") - fitted
-        losses = scored.groupBy("rep", "order_kind", "tau", "method").agg(
-            F.avg(r * (F.col("tau") - (r < 0).cast("double"))).alias("loss"))
+        every = free.withColumn("order_kind", F.lit(None).cast("string")).unionByName(
+            shots.withColumn("method", F.lit("one_shot")))
+        # Each rep's fits travel as one array, so its rows are scored once without being repeated.
+        packed = every.groupBy("rep").agg(
+            F.sort_array(F.collect_list(F.struct("method", "order_kind", "tau", "beta"))).alias("fits")).persist()
+        fits = packed.checkpoint(eager=True)
+        packed.unpersist()
+
+        def mean_loss(i: int):
+            fit = F.get("fits", F.lit(i))
+            r = F.col("y") - sum((F.col("x")[k] * fit["beta"][k] for k in range(1, p)), F.col("x")[0] * fit["beta"][0])
+            return F.avg(r * (fit["tau"] - (r < 0).cast("double")))
+
+        most = fits.agg(F.max(F.size("fits"))).first()[0] or 1
+        losses = rows.join(fits, "rep").groupBy("rep").agg(F.array(*[mean_loss(i) for i in range(most)]).alias("losses"))
+        scored = fits.join(losses, "rep").select("rep", F.posexplode("fits").alias("i", "fit"), "losses").select(
+            "rep", "fit.*", F.get("losses", F.col("i")).alias("loss"))
+        kinds = F.when(F.col("order_kind").isNull(), F.array(F.lit("stored"), F.lit("sorted"))).otherwise(F.array("order_kind"))
         names = F.array(*[F.lit(t) for t in TERMS])
-        out = every.join(losses, ["rep", "order_kind", "tau", "method"]).select(
+        out = scored.withColumn("order_kind", F.explode(kinds)).select(
             "rep", "order_kind", "tau", "method", F.posexplode("beta").alias("k", "beta"), "loss")
         result = out.select("rep", "order_kind", "tau", "method", F.get(names, F.col("k")).alias("term"),
                             "beta", "loss").persist()

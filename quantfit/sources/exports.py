@@ -100,7 +100,7 @@ def archive_audit(classified: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received_at"),
     )
     distinct_texts = (
-        classified.filter(rec).select("archive", "text").distinct().groupBy("archive")
+        classified.filter(rec).select("archive", F.sha2("text", 256).alias("digest")).distinct().groupBy("archive")
         .agg(F.count(F.lit(1)).alias("distinct_records"))
     )
     return (
