@@ -16,13 +16,20 @@ them, suffixes are sorted, and neighbours in the sorted order are compared.
 
 Copies within a task are recognised while sorting and sent on once, so a passage
 that occurs in a large part of all documents does not pile up in one task.
+
+A phrase shorter than ``length`` that very many documents hold in differing
+surroundings would still gather all its suffixes in one range without making any
+of them equal. Anchors at such a phrase are not sorted: each of their strings is
+hashed and dealt by its hash, so only equal strings meet.
 """
 
 from __future__ import annotations
 
 import pickle
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +42,10 @@ from pyspark.sql import functions as F
 RUN_BYTES = 8 << 20
 #: Suffixes compared with each other at a time after the merge.
 BATCH = 20_000
+#: Suffixes with the same beginning that a range may hold.
+CROWD = 100_000
+#: Suffixes whose strings are hashed at a time.
+HASHED = 2_000
 
 
 class Suffix(NamedTuple):
@@ -218,7 +229,7 @@ def repeats_in_order(ordered: Iterable[tuple[int, Suffix]], length: int, size: i
                 shared, batch = shared_among(numbers, stay).tolist(), [batch[i] for i in stay.tolist()]
             else:
                 shared, batch = [], []
-            limit = len(batch) + size
+            limit = len(batch) + max(size, len(batch))
         shared.append(n)
         batch.append(suffix)
     if batch:
@@ -236,10 +247,69 @@ def union(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def sorted_runs(found: list[Suffix], bounds: list[bytes], length: int) -> Iterator[tuple[int, bytes]]:
-    """Front-coded runs by range of suffixes, and the passages already known to repeat."""
+def equal_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of ``hashes`` occur more than once, and the places of one row of each value."""
+    order = np.lexsort(hashes.T)
+    same = np.concatenate([[False], (hashes[order[1:]] == hashes[order[:-1]]).all(axis=1), [False]])
+    twice = np.zeros(len(order), bool)
+    twice[order] = same[:-1] | same[1:]
+    return twice, order[~same[:-1]]
+
+
+def joined_spans(docs: np.ndarray, starts: np.ndarray, length: int) -> list[tuple[int, int, int]]:
+    """Passages ``doc, start, stop`` covered by strings at the given starts."""
+    if not len(docs):
+        return []
+    order = np.lexsort((starts, docs))
+    docs, starts = docs[order], starts[order]
+    apart = (docs[1:] != docs[:-1]) | (starts[1:] - starts[:-1] > length)
+    first = np.flatnonzero(np.append(True, apart))
+    last = np.append(first[1:], len(docs)) - 1
+    return list(zip(docs[first].tolist(), starts[first].tolist(), (starts[last] + length).tolist(), strict=True))
+
+
+def hashed_strings(some: list[Suffix], length: int, parts: int) -> Iterator[tuple[int, bytes]]:
+    """Hashes of all strings that suffixes stand for, by part, and the passages already known to repeat."""
+    for at in range(0, len(some), HASHED):
+        chunk = some[at:at + HASHED]
+        texts = [s.left + s.right for s in chunk]
+        counts = np.array([len(t) - length + 1 for t in texts])
+        hashes = np.frombuffer(b"".join(blake2b(t[i:i + length], digest_size=16).digest()
+                                        for t in texts for i in range(len(t) - length + 1)), np.uint64).reshape(-1, 2)
+        docs = np.repeat([s.doc or 0 for s in chunk], counts)
+        done = np.repeat([s.doc is None for s in chunk], counts)
+        starts = np.repeat([s.first for s in chunk], counts) + np.arange(len(docs)) - np.repeat(np.cumsum(counts) - counts, counts)
+        twice, one = equal_hashes(hashes)
+        known = joined_spans(docs[twice & ~done], starts[twice & ~done], length)
+        if known:
+            yield -1, zstandard.compress(pickle.dumps(known), 3)
+        done |= twice
+        part = (hashes[one, 0] % np.uint64(parts)).astype(np.int64)
+        one, part = one[np.argsort(part, kind="stable")], np.sort(part)
+        edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        for a, b in zip(edges, edges[1:], strict=False):
+            rows = one[a:b]
+            yield int(part[a]), zstandard.compress(pickle.dumps(
+                {"hashes": hashes[rows], "docs": docs[rows], "done": done[rows], "starts": starts[rows]}), 1)
+
+
+def repeated_strings(received: list[dict[str, np.ndarray]], length: int) -> list[tuple[int, int, int]]:
+    """Passages covered by strings whose hash came more than once."""
+    if not received:
+        return []
+    hashes, docs, done, starts = (np.concatenate([r[k] for r in received]) for k in ("hashes", "docs", "done", "starts"))
+    found = equal_hashes(hashes)[0] & ~done
+    return joined_spans(docs[found], starts[found], length)
+
+
+def sorted_runs(found: list[Suffix], bounds: list[bytes], length: int, crowded: frozenset[bytes] = frozenset(),
+                parts: int = 1) -> Iterator[tuple[int, bytes]]:
+    """Front-coded runs by range of suffixes, and the passages already known to repeat.
+
+    Suffixes that begin with one of ``crowded`` come as hashes of their strings, dealt over ``parts``.
+    """
     found.sort(key=lambda s: (s.right, s.left))
-    run, known, part = [], [], 0
+    run, known, part, gathering, gram = [], [], 0, [], gram_size(length)
 
     def twins(a: Suffix, b: Suffix) -> bool:
         return a.right == b.right and a.left == b.left
@@ -253,15 +323,19 @@ def sorted_runs(found: list[Suffix], bounds: list[bytes], length: int) -> Iterat
         if j > i + 1:
             known += [(s.doc, s.first, s.first + len(s.left) + len(s.right)) for s in found[i:j]]
             one = one._replace(doc=None)
+        i = j
+        if one.right[:gram] in crowded:
+            gathering.append(one)
+            continue
         here = bisect_right(bounds, one.right)
         if here != part and run:
             yield part, front_coded(run)
             run = []
         part = here
         run.append(one)
-        i = j
     if run:
         yield part, front_coded(run)
+    yield from hashed_strings(gathering, length, parts)
     if known:
         yield -1, zstandard.compress(pickle.dumps(known), 3)
 
@@ -271,41 +345,50 @@ def bodies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("body"))
 
 
-def range_bounds(texts: DataFrame, parts: int, length: int, sampled: int = 2_000) -> list[bytes]:
-    """Suffixes that cut all anchors' suffixes into about equal ranges, from a few sampled documents.
+def range_bounds(texts: DataFrame, parts: int, length: int, sampled: int = 2_000, most: int = CROWD,
+                 least_seen: int = 5) -> tuple[list[bytes], frozenset[bytes]]:
+    """Suffixes that cut all anchors' suffixes into about equal ranges, and beginnings that crowd a range.
 
-    The sample decides only how evenly work is dealt. Bounds are no longer than
-    what equal strings must share from their anchor on.
+    Both come from a few sampled documents, which decide only how evenly work is
+    dealt. Bounds and beginnings are no longer than what equal strings must share
+    from their anchor on. A beginning is crowded if more than ``most`` suffixes are
+    expected to have it, judged by at least ``least_seen`` in the sample.
     """
     gram = gram_size(length)
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {s.right[:2 * gram] for body in batch.column(0) for s in suffixes(0, body.as_py(), length)}
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.binary())], ["head"])
+            found = [s.right[:2 * gram] for body in batch.column(0) for s in suffixes(0, body.as_py(), length)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["head"])
 
     share = min(1.0, sampled / max(1, texts.count()))
-    rows = texts.select("body").sample(share, seed=1).mapInArrow(heads, "head binary").distinct().collect()
+    rows = texts.select("body").sample(share, seed=1).mapInArrow(heads, "head binary").groupBy("head").count().collect()
+    seen: Counter[bytes] = Counter()
+    for r in rows:
+        seen[bytes(r["head"][:gram])] += r["count"]
+    crowded = frozenset(head for head, n in seen.items() if n >= least_seen and n > most * share)
     found = sorted(bytes(r["head"]) for r in rows)
-    return sorted({found[len(found) * i // parts][:gram] for i in range(1, parts)}) if found else []
+    return (sorted({found[len(found) * i // parts][:gram] for i in range(1, parts)}) if found else []), crowded
 
 
-def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
+                      most_alike: int = CROWD) -> DataFrame:
     """Byte ranges covered by strings of ``length`` bytes that also start elsewhere.
 
     Returns ``doc_id, start, stop``; ranges of a document may overlap. Texts are
     taken as UTF-8, strings never cross documents, and both places may lie in one
-    document or overlap. Null and short texts have no ranges.
+    document or overlap. Null and short texts have no ranges. Where more than
+    ``most_alike`` anchors are expected to begin alike, their strings are compared by hash.
     """
     texts = bodies(docs, id_col, text_col)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = range_bounds(texts, parts, length)
+    bounds, crowded = range_bounds(texts, parts, length, most=most_alike)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
 
         def put_out() -> Iterator[pa.RecordBatch]:
-            for part, run in sorted_runs(found, bounds, length):
+            for part, run in sorted_runs(found, bounds, length, crowded, parts):
                 part = part if part >= 0 else len(run) % parts
                 yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([run], pa.binary())], ["part", "run"])
 
@@ -322,13 +405,16 @@ def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id"
 
     def merge(group: pa.Table) -> pa.Table:
         received = [run.as_py() for run in group["run"]]
-        spans, sorted_ = [], []
+        spans, sorted_, hashed = [], [], []
         for run in received:
             content = pickle.loads(zstandard.decompress(run))
             if isinstance(content, list):
                 spans += content
+            elif isinstance(content, dict):
+                hashed.append(content)
             else:
                 sorted_.append(decoded(run))
+        spans += repeated_strings(hashed, length)
         spans += repeats_in_order(merged(sorted_), length)
         return pa.table({name: pa.array([s[i] for s in spans], pa.int64()) for i, name in enumerate(("doc_id", "start", "stop"))})
 

@@ -143,6 +143,27 @@ def test_repeated_passages_match_counting_all_strings(documents):
     assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_common_phrases_in_differing_surroundings_do_not_gather(documents):
+    rng = random.Random(10)
+    phrase = "".join(rng.choices("abcdefgh ", k=55))
+    texts = [str(rng.random()) * 2 + phrase + str(rng.random()) * 2 for _ in range(60)]
+    texts += [texts[3][9:] + "x", "y" + texts[4][:75], phrase + texts[5][40:], texts[6]]
+    docs = documents(*enumerate(texts))
+    raw = [t.encode() for t in texts]
+    bounds, crowded = suffix_dedup.range_bounds(suffix_dedup.bodies(docs, "doc_id", "text"), 4, 60, most=20)
+    assert crowded and all(head in phrase.encode() for head in crowded)
+    found = [s for i, t in enumerate(raw) for s in suffix_dedup.suffixes(i, t, 60)]
+    dealt = [suffix_dedup.pickle.loads(suffix_dedup.zstandard.decompress(run))
+             for _, run in suffix_dedup.sorted_runs(found, bounds, 60, crowded, 4)]
+    sorted_ = [s for run in dealt if isinstance(run, tuple) for _, s in suffix_dedup.decoded(
+        suffix_dedup.zstandard.compress(suffix_dedup.pickle.dumps(run)))]
+    assert not any(s.right.startswith(tuple(crowded)) for s in sorted_)
+    spans = {i: [] for i in range(len(texts))}
+    for r in suffix_dedup.repeated_passages(docs, 60, most_alike=20).collect():
+        spans[r["doc_id"]].append((r["start"], r["stop"]))
+    assert [suffix_dedup.union(spans[i]) for i in range(len(texts))] == repeated(raw, 60)
+
+
 def test_merging_runs_in_small_batches_finds_the_same():
     rng = random.Random(8)
     for length in (6, 20, 33):
