@@ -46,6 +46,8 @@ BATCH = 20_000
 CROWD = 100_000
 #: Suffixes whose strings are hashed at a time.
 HASHED = 2_000
+#: Added to places in texts without an id, which are named by a hash; longer than any text.
+NAMELESS = 1 << 40
 
 
 class Suffix(NamedTuple):
@@ -90,10 +92,10 @@ def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return place[first], first, np.append(first[1:], starts) - 1
 
 
-def suffixes(doc: int, text: bytes, length: int) -> Iterator[Suffix]:
+def suffixes(doc: int, text: bytes, length: int, origin: int = 0) -> Iterator[Suffix]:
     columns = anchors(np.frombuffer(text, np.uint8), length)
     for place, first, last in zip(*(c.tolist() for c in columns), strict=True):
-        yield Suffix(text[place:last + length], text[first:place], doc, first)
+        yield Suffix(text[place:last + length], text[first:place], doc, origin + first)
 
 
 def common(a: bytes, b: bytes, known: int = 0) -> int:
@@ -341,8 +343,11 @@ def sorted_runs(found: list[Suffix], bounds: list[bytes], length: int, crowded:
 
 
 def bodies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("body"))
+    """``doc_id, body, name, nameless``: texts without an id are named by their hash."""
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("body"))
+    return texts.select("doc_id", "body", F.coalesce("doc_id", F.xxhash64("body")).alias("name"),
+                        F.isnull("doc_id").alias("nameless"))
 
 
 def range_bounds(texts: DataFrame, parts: int, length: int, sampled: int = 2_000, most: int = CROWD,
@@ -379,9 +384,15 @@ def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id"
     taken as UTF-8, strings never cross documents, and both places may lie in one
     document or overlap. Null and short texts have no ranges. Where more than
     ``most_alike`` anchors are expected to begin alike, their strings are compared by hash.
+    Texts without an id count as well; their ranges have a null ``doc_id``.
     """
-    texts = bodies(docs, id_col, text_col)
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = named_passages(bodies(docs, id_col, text_col), length, most_alike)
+    return found.select(F.when(~F.col("nameless"), F.col("name")).alias("doc_id"), "start", "stop")
+
+
+def named_passages(texts: DataFrame, length: int, most_alike: int = CROWD) -> DataFrame:
+    """Repeated passages of ``bodies``: ``name, nameless, start, stop``."""
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds, crowded = range_bounds(texts, parts, length, most=most_alike)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -393,10 +404,9 @@ def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id"
                 yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([run], pa.binary())], ["part", "run"])
 
         for batch in batches:
-            for doc, body in zip(*batch.columns, strict=True):
+            for body, name, nameless in zip(*batch.columns, strict=True):
                 text = body.as_py()
-                if doc.is_valid:
-                    found += suffixes(doc.as_py(), text, length)
+                found += suffixes(name.as_py(), text, length, NAMELESS if nameless.as_py() else 0)
                 size += len(text)
                 if size >= RUN_BYTES:
                     yield from put_out()
@@ -416,10 +426,12 @@ def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id"
                 sorted_.append(decoded(run))
         spans += repeated_strings(hashed, length)
         spans += repeats_in_order(merged(sorted_), length)
-        return pa.table({name: pa.array([s[i] for s in spans], pa.int64()) for i, name in enumerate(("doc_id", "start", "stop"))})
+        return pa.table({name: pa.array([s[i] for s in spans], pa.int64()) for i, name in enumerate(("name", "start", "stop"))})
 
-    return (texts.mapInArrow(runs, "part int, run binary").groupBy("part")
-            .applyInArrow(merge, "doc_id long, start long, stop long"))
+    found = (texts.select("body", "name", "nameless").mapInArrow(runs, "part int, run binary").groupBy("part")
+             .applyInArrow(merge, "name long, start long, stop long"))
+    return found.select("name", (F.col("start") >= NAMELESS).alias("nameless"), (F.col("start") % NAMELESS).alias("start"),
+                        (F.col("stop") % NAMELESS).alias("stop"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -427,10 +439,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     ``kept`` is what is left of the UTF-8 text (binary, as a cut may fall within a
     character), ``spans`` the removed byte ranges, as few as possible. All rows of
-    ``docs`` come back; rows that share an id lose the same ranges.
+    ``docs`` come back; rows that share an id lose the same ranges. Rows without an
+    id are searched and cut like others.
     """
-    found = repeated_passages(docs, length, id_col, text_col)
-    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    texts = bodies(docs, id_col, text_col)
+    ranges = named_passages(texts, length).groupBy("name", "nameless").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
     span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -448,5 +461,5 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column(0), size, pa.array(kept, pa.binary()),
                                               pa.array(spans, pa.list_(span))], ["doc_id", "n_bytes", "kept", "spans"])
 
-    return bodies(docs, id_col, text_col).join(ranges, "doc_id", "left").mapInArrow(
+    return texts.join(ranges, ["name", "nameless"], "left").select("doc_id", "body", "ranges").mapInArrow(
         cut, "doc_id long, n_bytes long, kept binary, spans array<struct<start: long, stop: long>>")

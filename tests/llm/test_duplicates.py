@@ -143,6 +143,15 @@ def test_repeated_passages_match_counting_all_strings(documents):
     assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_without_an_id_are_searched_and_cut(documents):
+    rng = random.Random(11)
+    passage, other = ("".join(rng.choices("abcdefgh ", k=50)) for _ in range(2))
+    rows = [(1, "one " + passage), (None, passage + " two"), (None, "three " + other), (None, other), (None, None), (2, "alone")]
+    got = suffix_dedup.remove_repeats(documents(*rows), length=50).collect()
+    assert sorted((r["doc_id"] or 0, bytes(r["kept"])) for r in got) == [
+        (0, b""), (0, b""), (0, b" two"), (0, b"three "), (1, b"one "), (2, b"alone")]
+
+
 def test_common_phrases_in_differing_surroundings_do_not_gather(documents):
     rng = random.Random(10)
     phrase = "".join(rng.choices("abcdefgh ", k=55))
