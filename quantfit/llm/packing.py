@@ -33,30 +33,33 @@ def byte_characters() -> dict[str, int]:
 def encoder(definition: str) -> Callable[[str], list[int]]:
     """A function from text to token ids for a ``tokenizers`` JSON definition.
 
-    Special tokens are not added, and their strings in a text are ordinary text.
+    No special tokens are added around a text; their strings in it get their own ids.
     A plain byte-level vocabulary in merge order runs on ``tiktoken``, which
     gives the same ids several times faster.
     """
     spec = json.loads(definition)
     model, split = spec["model"], spec.get("pre_tokenizer") or {}
-    special = {t["content"] for t in spec.get("added_tokens", ())}
-    plain = (model["type"] == "BPE" and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+    added = spec.get("added_tokens", ())
+    special = {t["content"]: t["id"] for t in added}
+    apart = not any(t.get("single_word") or t.get("lstrip") or t.get("rstrip") for t in added) and not any(
+        a != b and a in b for a in special for b in special)
+    plain = (apart and model["type"] == "BPE" and split.get("type") == "ByteLevel" and split.get("use_regex", True)
              and not (split.get("add_prefix_space") or spec.get("normalizer") or model.get("dropout")
                       or model.get("ignore_merges")))
     if plain:
         merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         ids = [model["vocab"].get(m, -1) for m in merged]
-        plain = ids == sorted(ids) and len(ids) + 256 == len(model["vocab"].keys() - special)
+        plain = ids == sorted(ids) and len(ids) + 256 == len(model["vocab"].keys() - special.keys())
     if plain:
         import tiktoken
 
         to_byte = byte_characters()
         ranks = {bytes(to_byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
-        return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        return lambda text: encoding.encode(text, allowed_special="all")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
