@@ -61,7 +61,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     """``docs`` tokenized, cut and packed, with a checksum of each piece's ids."""
     pieces = packing.token_pieces(docs, vocabulary_file("byte_bpe_50k.json"), SEQUENCE_TOKENS)
     light = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.place_groups(light, SEQUENCE_TOKENS, packing.groups_for(docs.count()))
+    return packing.place_groups(light, SEQUENCE_TOKENS, packing.groups_for(packing.most_pieces(docs, SEQUENCE_TOKENS)))
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,12 @@ def groups_for(pieces: int, per_group: int = 100_000) -> int:
     return max(1, -(-pieces // per_group))
 
 
+def most_pieces(docs: DataFrame, capacity: int, text_col: str = "text") -> int:
+    """An upper bound on the pieces of ``docs`` without tokenizing them: a token stands for a byte or more."""
+    size = F.coalesce(F.octet_length(F.col(text_col).cast("string")), F.lit(0))
+    return docs.agg(F.sum(F.floor(size / capacity) + 1)).first()[0] or 0
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id, piece, length`` (1 to ``capacity``).
 
