@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfit.llm import exact_dedup, exact_topk, licences, mixing, packing, quality, simhash, suffix_dedup
-from quantfit.llm import token_counts, url_filter
+from quantfit.llm import token_counts, token_files, url_filter
 from quantfit.plans.tables import table
+from quantfit.session import scratch_path
 
 #: Tokens of a training sequence.
 SEQUENCE_TOKENS = 2048
@@ -90,3 +91,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into the training mix."""
     mixed = mixing.mix_sources(table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, repeats=2)
     return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids written to binary files, read back and summed up."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_tokens(table(spark, data_dir, "documents"), path, vocabulary_file("byte_bpe_50k.json"), end_id=2)
+    tokens = token_files.read_tokens(token_files.token_index(spark, path), path)
+    return tokens.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
