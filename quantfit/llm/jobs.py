@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantfit.llm import exact_dedup, exact_topk, licences, mixing, packing, quality, simhash, suffix_dedup
+from quantfit.llm import exact_dedup, exact_topk, lexical, licences, mixing, packing, quality, simhash, suffix_dedup
 from quantfit.llm import token_counts, token_files, url_filter
 from quantfit.plans.tables import table
 from quantfit.session import scratch_path
@@ -99,3 +99,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_tokens(table(spark, data_dir, "documents"), path, vocabulary_file("byte_bpe_50k.json"), end_id=2)
     tokens = token_files.read_tokens(token_files.token_index(spark, path), path)
     return tokens.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, as a sign of benchmark text in the corpus."""
+    return lexical.search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
