@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfit.llm import exact_dedup, exact_topk, lexical, licences, mixing, packing, quality, simhash, suffix_dedup
-from quantfit.llm import token_counts, token_files, url_filter
+from quantfit.llm import token_counts, token_files, url_filter, whitening
 from quantfit.plans.tables import table
 from quantfit.session import scratch_path
 
@@ -104,3 +104,9 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, as a sign of benchmark text in the corpus."""
     return lexical.search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight widest whitened components of every embedding."""
+    white = whitening.whiten(table(spark, data_dir, "embeddings"), components=8, scale=1024, shift=100_000)
+    return white.withColumn("deviation", F.expr("try_cast(deviation as long)"))
