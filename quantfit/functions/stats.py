@@ -49,3 +49,19 @@ def t_two_sided_p(t: float, df: float) -> float | None:
     if math.isinf(t):
         return 0.0
     return betainc(df / 2.0, 0.5, df / (df + t * t))
+
+
+def t_quantile(two_sided_p: float, df: float) -> float:
+    """The t above zero that Student's t on ``df`` degrees of freedom exceeds in size with this probability."""
+    low, high = 0.0, 1.0
+    while t_two_sided_p(high, df) > two_sided_p:
+        low, high = high, 2 * high
+    while high - low > 1e-13 * high:
+        middle = (low + high) / 2
+        low, high = (middle, high) if t_two_sided_p(middle, df) > two_sided_p else (low, middle)
+    return high
+
+
+def f_upper_p(f: float, df1: float, df2: float) -> float:
+    """P(F >= f) for an F-distributed value on ``df1`` and ``df2`` degrees of freedom."""
+    return betainc(df2 / 2.0, df1 / 2.0, df2 / (df2 + df1 * f)) if f > 0 else 1.0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantfit.operators import encode as enc
@@ -90,6 +90,11 @@ def expand_array(df: DataFrame, column: str, names=None, size: int | None = None
     return df.select(*keep, *[F.get(col, i).alias(str(n)) for i, n in enumerate(names)])
 
 
+def dot(values: Column, beta) -> Column:
+    """Inner product with fixed numbers, kept in one literal so that Spark can reuse its compiled code."""
+    return F.aggregate(F.zip_with(values, F.lit([float(b) for b in beta]), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
 def residuals(d: DataFrame, beta, keep=("listing_id",)) -> DataFrame:
     """Fitted value ``x'beta`` and residual ``y - x'beta`` for every design row."""
     fitted = sum((F.col("x")[k] * F.lit(float(b)) for k, b in enumerate(beta) if b != 0.0), F.lit(0.0))

@@ -17,9 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quantfit.operators.design import dot
 from quantfit.operators.quantiles import counted_quantiles
 from quantfit.session import written
 
@@ -61,11 +62,6 @@ class Smoothing(NamedTuple):
         return self.tau - 0.5 + 0.5 * r / size, 0.5 * self.width**2 / size**3 + self.floor
 
 
-def dot(values: Column, beta: np.ndarray) -> Column:
-    """Inner product with fixed numbers, kept in one literal so that Spark can reuse its compiled code."""
-    return F.aggregate(F.zip_with(values, F.lit(beta.tolist()), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-
-
 def with_effects(rows: DataFrame, effects: dict[str, DataFrame], name: str = "effect", total: str = "known") -> DataFrame:
     """Add the sum of the rows' level effects as column ``total``."""
     out, parts = rows, []

@@ -84,13 +84,8 @@ def level_index(decided: DataFrame) -> DataFrame:
     row was lumped; ties are ordered by level, so 000_OTHERS precedes letters.
     The last position is the baseline.
     """
-    kept = decided.filter("kept").select("column_name", "level", "n")
-    other = (
-        decided.filter(~F.col("kept")).groupBy("column_name")
-        .agg(F.sum("n").alias("n")).filter(F.col("n") > 0)
-        .select("column_name", F.lit(OTHER_LEVEL).alias("level"), "n")
-    )
-    lumped = kept.unionByName(other)
+    label = F.when(F.col("kept"), F.col("level")).otherwise(F.lit(OTHER_LEVEL))
+    lumped = decided.groupBy("column_name", label.alias("level")).agg(F.sum("n").alias("n")).filter(F.col("n") > 0)
     w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("level"))
     last = Window.partitionBy("column_name")
     return (
@@ -105,19 +100,11 @@ def level_dictionary(decided: DataFrame) -> DataFrame:
     Columns ``column_name, level, n, kept, position``; position is null for
     lumped levels.
     """
-    index = level_index(decided).select("column_name", "level", "position")
-    seen = decided.select("column_name", "level", "n", "kept")
-    other = (
-        index.filter(F.col("level") == OTHER_LEVEL)
-        .join(decided.filter(~F.col("kept")).groupBy("column_name").agg(F.sum("n").alias("n")), "column_name")
-        .select("column_name", "level", "n", F.lit(True).alias("kept"))
-    )
-    rows = seen.unionByName(other)
-    return (
-        rows.join(index, ["column_name", "level"], "left")
-        .withColumn("position", F.when(F.col("kept"), F.col("position")).cast("int"))
-        .select("column_name", "level", F.col("n").cast("long").alias("n"), "kept", "position")
-    )
+    index = level_index(decided).select("column_name", "level", F.col("n").alias("n_lumped"), "position")
+    rows = decided.select("column_name", "level", "n", "kept").join(index, ["column_name", "level"], "full_outer")
+    kept = F.coalesce("kept", F.lit(True))
+    return rows.select("column_name", "level", F.coalesce("n", "n_lumped").cast("long").alias("n"), kept.alias("kept"),
+                       F.when(kept, F.col("position")).cast("int").alias("position"))
 
 
 @dataclass(frozen=True)
@@ -190,6 +177,15 @@ def with_present_baselines(encoding: Encoding, df: DataFrame) -> Encoding:
     return replace(encoding, order=order)
 
 
+def merge_level_counts(dictionary: DataFrame, counts: DataFrame) -> DataFrame:
+    """Level counts of the rows behind a saved dictionary and of new rows taken together."""
+    old = dictionary.where(~F.col("level").eqNullSafe(OTHER_LEVEL)).dropDuplicates(["column_name", "level"])
+    both = old.select("column_name", "level", "n").unionByName(counts.select("column_name", "level", "n"))
+    # Spark takes a union of equally partitioned tables to be partitioned as well, but may merge their
+    # partitions differently. Shuffling anew keeps the rows of a level together.
+    return both.repartition("column_name", "level").groupBy("column_name", "level").agg(F.sum("n").alias("n"))
+
+
 def learn_dictionary(df: DataFrame, columns, keep_top=None) -> DataFrame:
     """The level dictionary of ``df``, written to the shared folder by the executors and read back.
 

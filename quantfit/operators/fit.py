@@ -28,7 +28,9 @@ from pyspark.sql import types as T
 from quantfit.functions.stats import t_two_sided_p
 from quantfit.operators import sums as S
 from quantfit.session import checkpoint_root
-from quantfit.operators.solver import SingularDesignError, check_loss, dependent_columns, solve_any_rank, solve_quantile
+from quantfit.operators.solver import (
+    SingularDesignError, check_loss, dependent_columns, inverse, solve_any_rank, solve_quantile,
+)
 
 _ND = NormalDist()
 
@@ -185,7 +187,7 @@ def covariance(G: np.ndarray, f1: float, tau: float, n: float, scale: str = "est
     """tau (1 - tau) G^-1 / f1^2; ``scale='root_n'`` multiplies by N (the sqrt(N)-scaled form)."""
     if not f1 > 0:
         raise ValueError("kernel density at the updated fit is 0")
-    cov = tau * (1.0 - tau) * np.linalg.inv(G) / (f1 * f1)
+    cov = tau * (1.0 - tau) * inverse(G) / (f1 * f1)
     return cov * n if scale == "root_n" else cov
 
 

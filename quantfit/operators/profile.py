@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STATS_COLUMNS = ("column_name", "n", "mean", "stddev", "min", "max")
@@ -34,6 +34,25 @@ def column_stats(df: DataFrame, columns) -> DataFrame:
     return wide.selectExpr(f"inline(array({rows}))")
 
 
+def merge_stats(*parts: DataFrame) -> DataFrame:
+    """Statistics of several row sets taken together, from the ``column_stats`` of each.
+
+    A column that only some of them have keeps theirs. The sums of squares are
+    taken around the common mean, so columns far from zero lose no precision.
+    """
+    rows = parts[0].select(*STATS_COLUMNS)
+    for part in parts[1:]:
+        rows = rows.unionByName(part.select(*STATS_COLUMNS))
+    column = Window.partitionBy("column_name")
+    centre = F.try_divide(F.sum(F.col("n") * F.col("mean")).over(column), F.sum("n").over(column))
+    squares = F.coalesce((F.col("n") - 1) * F.col("stddev") ** 2, F.lit(0.0)) + F.col("n") * (F.col("mean") - F.col("centre")) ** 2
+    rows = rows.repartition("column_name")  # a union's own partitions may keep a column's rows apart
+    return rows.withColumn("centre", centre).withColumn("squares", squares).groupBy("column_name").agg(
+        F.sum("n").alias("n"), F.first("centre").alias("mean"), F.sum("squares").alias("squares"), F.min("min").alias("min"),
+        F.max("max").alias("max")).select("column_name", "n", "mean", F.when(F.col("n") > 1, F.sqrt(F.col("squares") / (F.col("n") - 1))).alias(
+            "stddev"), "min", "max")
+
+
 def stats_by_name(stats: DataFrame) -> dict[str, dict]:
     """Collect a statistics table (one row per column) into a dict keyed by column name."""
     return {r["column_name"]: r.asDict() for r in stats.collect()}

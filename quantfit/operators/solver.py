@@ -25,6 +25,16 @@ class SingularDesignError(ValueError):
         super().__init__("singular design; dependent or empty terms: " + ", ".join(map(str, self.terms)))
 
 
+def inverse(G: np.ndarray) -> np.ndarray:
+    """Inverse of a symmetric positive definite matrix, from its eigenvectors.
+
+    ``np.linalg.inv`` waits forever for about 100 terms in a process that has started
+    others, as Spark's driver has, when OpenBLAS has not restarted its threads yet.
+    """
+    size, vectors = np.linalg.eigh(G)
+    return vectors / size @ vectors.T
+
+
 def check_loss(r: np.ndarray, tau: float) -> np.ndarray:
     return r * (tau - (r < 0))
 

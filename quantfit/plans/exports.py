@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quantfit.functions import text as tx
@@ -17,10 +17,11 @@ from quantfit.operators.clean import (
 )
 from quantfit.operators import encode as enc
 from quantfit.operators.model_rows import model_rows
+from quantfit.operators.sampling import positions
 from quantfit.plans.listings import levels_cte
 from quantfit.plans.tables import spread, table
 from quantfit.schema import CATEGORICAL_PREDICTORS, KEPT_FIELDS, LISTING_COLUMNS, RAW_FIELDS
-from quantfit.session import scratch_path
+from quantfit.session import scratch_path, written
 from quantfit.sources import exports as ex
 
 log = logging.getLogger(__name__)
@@ -44,16 +45,57 @@ def split_export_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id", "archive", "line_no", "n_fields", "fields")
 
 
-def reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_rejects(classified: DataFrame, out_dir: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write each rejected line to ``out_dir`` with ``rejects_so_far``, its archive's running count; and count by reason.
+
+    The lines are read once: Spark observes the counts while it writes the rejects,
+    and only those are then numbered.
+    """
+    seen = Observation("rejects")
+    counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in ex.REASONS]
+    rejected = written(ex.rejects(classified).observe(seen, *counts), "rejects")
+    positions(rejected, ["line_no", "line_id"], by=["archive"], name="rejects_so_far").write.mode("errorifexists").parquet(out_dir)
+    return classified.sparkSession.read.parquet(out_dir), dict(seen.get)
+
+
+def reject_malformed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Non-header lines that are not records, with the first reason that applies.
 
-    The returned table is the log of rejected lines; the counts per reason are
-    written to the job log.
+    They are also logged under ``out_dir`` with a running count for each archive.
+    """
+    out = out_dir or scratch_path(spark, "reject-log")
+    rejected, counts = log_rejects(_classified(spark, data_dir), out)
+    log.info("%d rejected lines, %s; listed in %s", sum(counts.values()), counts, out)
+    return rejected.select("line_id", "archive", "line_no", "reason", "n_fields")
+
+
+def lost_values(lines: DataFrame) -> DataFrame:
+    """Per listing column: blank, kept and lost raw values of the records, and the text that is lost most often.
+
+    A value is lost when its field holds text but its clean value is null.
     """
-    rejected = ex.rejects(_classified(spark, data_dir))
-    counts = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
-    log.info("reject_malformed_lines: %d rejected lines %s", sum(counts.values()), counts)
-    return rejected
+    fields = ex.named_fields(ex.records(ex.classify_lines(lines)), KEPT_FIELDS)
+    clean = clean_listing_fields(fields.withColumn("raw", F.struct(*KEPT_FIELDS)), carry=("raw",))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("raw")[c].alias("text"), F.col(c).isNull().alias("gone"))
+                      for c in KEPT_FIELDS])
+    state = F.when(tx.strip_white(F.coalesce("text", F.lit(""))) == "", "blank").when(F.col("gone"), "lost").otherwise("kept")
+    texts = clean.select(F.inline(pairs)).withColumn("state", state).groupBy(
+        "column_name", "state", F.when(F.col("state") == "lost", F.col("text")).alias("text")).agg(F.count("*").alias("n"))
+    lost = F.col("state") == "lost"
+    commonest = F.min(F.when(lost, F.struct((-F.col("n")).alias("less"), "text")))
+
+    def total(name: str):
+        return F.coalesce(F.sum(F.when(F.col("state") == name, F.col("n"))), F.lit(0)).alias(f"n_{name}")
+
+    counted = texts.groupBy("column_name").agg(total("blank"), total("kept"), total("lost"), F.count_if(lost).alias("n_lost_texts"),
+                                               commonest.alias("most"))
+    return counted.select("column_name", "n_blank", "n_kept", "n_lost", "n_lost_texts", F.col("most.text").alias("commonest"),
+                          F.coalesce(-F.col("most.less"), F.lit(0)).alias("n_commonest"))
+
+
+def lost_in_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning throws away: per column, how many raw values with text come out as null, and which text most often."""
+    return lost_values(_lines(spark, data_dir))
 
 
 def archive_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

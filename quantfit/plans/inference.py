@@ -1,19 +1,21 @@
-"""What the fitted coefficients can bear: dealer-robust errors, slope tests, changes between runs."""
+"""What the fitted coefficients say and can bear: effects in percent, tests, dealer-robust errors, changes between runs."""
 
 from __future__ import annotations
 
 import math
+import secrets
 from datetime import datetime, timezone
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantfit.functions.stats import f_upper_p, t_quantile
 from quantfit.operators import fit as qf
 from quantfit.operators import sums as S
-from quantfit.operators.design import design, residuals
+from quantfit.operators.design import DesignSpec, design, residuals
 from quantfit.operators.model_rows import MODEL_COLUMNS, complete_cases, with_log_response
-from quantfit.operators.solver import SingularDesignError, dependent_columns
+from quantfit.operators.solver import SingularDesignError, dependent_columns, inverse
 from quantfit.plans.listing_fits import fit_quantiles
 from quantfit.plans.reports import latest_runs
 from quantfit.plans.tables import spread, table
@@ -46,6 +48,64 @@ def compare_quantile_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
         "std_error double, p_value double")
 
 
+def term_origins(spec: DesignSpec) -> list[tuple[str, str | None, str | None]]:
+    """Each term's predictor, and for indicators their level and the baseline they are compared with."""
+    head = [("intercept", None, None)] if spec.intercept else []
+    return head + [(c, None, None) for c in spec.numeric] + [
+        (c, level, spec.encoding.order[c][-1]) for c in spec.encoding.columns for level in spec.encoding.indicator_levels(c)]
+
+
+def percent_effects(fit: dict, confidence: float = 0.95) -> list[tuple]:
+    """Coefficients as percent of price, with limits: ``tau, term, predictor, level, compared_with, percent, low, high``.
+
+    For numerics it is the effect of one more unit as listed, for indicators that of the level against the baseline.
+    """
+    spec, t = fit["spec"], t_quantile(1 - confidence, fit["n"] - fit["p"])
+    origins = dict(zip(spec.terms, term_origins(spec), strict=True))
+    out = []
+    for tau, term, beta, *_, error, _, _ in fit["rows"]:
+        predictor, level, baseline = origins[term]
+        if term != "intercept":
+            unit = 1.0 if level is not None else spec.stats[predictor]["stddev"]
+            out.append((tau, term, predictor, level, baseline,
+                        *[100 * math.expm1((beta + side * t * error) / unit) for side in (0, -1, 1)]))
+    return out
+
+
+def explain_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five price fits in words a buyer knows: percent of price per mile, inch or year, or against the baseline."""
+    _, fit = fit_quantiles(spark, table(spark, data_dir, "listings"), TAUS_SWEEP)
+    return spark.createDataFrame(percent_effects(fit), "tau double, term string, predictor string, level string, "
+                                                       "compared_with string, percent double, low double, high double")
+
+
+def predictor_tests(fit: dict) -> list[tuple]:
+    """Whether all terms of a predictor could be zero together: ``tau, predictor, n_terms, f_value, p_value``.
+
+    A column with a single level has no terms, and nothing to test.
+    """
+    spec, places = fit["spec"], {}
+    for i, (predictor, _, _) in enumerate(term_origins(spec)):
+        places.setdefault(predictor, []).append(i)
+    out = []
+    for tau, step in fit["step"].items():
+        for predictor in (*spec.numeric, *spec.encoding.columns):
+            at = places.get(predictor, [])
+            f = p = None
+            if at:
+                beta = step["beta1"][at]
+                f = float(beta @ np.linalg.solve(step["cov"][np.ix_(at, at)], beta)) / len(at)
+                p = f_upper_p(f, len(at), fit["n"] - fit["p"])
+            out.append((tau, predictor, len(at), f, p))
+    return out
+
+
+def test_whole_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each predictor, all levels of a category together, matters to the price at each quantile level."""
+    _, fit = fit_quantiles(spark, table(spark, data_dir, "listings"), TAUS_SWEEP)
+    return spark.createDataFrame(predictor_tests(fit), "tau double, predictor string, n_terms int, f_value double, p_value double")
+
+
 def gram(rows: DataFrame, p: int) -> np.ndarray:
     """Sum of ``x x'`` over the rows."""
     return S.unpack(S.sufficient_sums(rows.select(F.lit(0.0).alias("y"), "x"), p, [], {}, None).collect(), p, [])["gram"]
@@ -74,8 +134,8 @@ def clustered_covariance(d: DataFrame, beta, h: float, tau: float, names, cluste
         meat, n = gram(clusters, p), clusters.count()
     finally:
         clusters.unpersist()
-    inverse = np.linalg.inv(bread)
-    return inverse @ meat @ inverse, n
+    outer = inverse(bread)
+    return outer @ meat @ outer, n
 
 
 def dealer_clustered_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,22 +163,30 @@ def coefficient_changes(saved: DataFrame, now: DataFrame) -> DataFrame:
         "tau", "term", status.alias("status"), "beta_saved", "se_saved", "beta_now", "se_now", z.alias("z"))
 
 
+def new_run_ids(at: datetime, count: int) -> list[int]:
+    """Ids for new runs that no other job gives out, also one that starts at the same moment; later runs get larger ones."""
+    first = int(at.timestamp()) << 30 | secrets.randbits(30 - 4) << 4
+    if not 0 < count <= 16:
+        raise ValueError("between 1 and 16 runs can be numbered at once")
+    return list(range(first, first + count))
+
+
 def track_coefficient_changes(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Add today's fits to the history of saved runs and show what moved, appeared or vanished since the last ones.
 
-    ``history_dir`` starts as a copy of the saved runs; each call adds one run per level.
+    ``history_dir`` starts as a copy of the saved runs; each call adds one run per level, all in one file, so that
+    readers see all of them or none. Several jobs may add runs at once.
     """
     saved = table(spark, data_dir, "model_runs")
     history = history_dir or scratch_path(spark, "model-runs")
     saved.write.mode("ignore").parquet(history)
-    last = spark.read.schema(saved.schema).parquet(history).agg(F.max("run_id")).first()[0] or 0
     _, fit = fit_quantiles(spark, table(spark, data_dir, "listings"), TAUS_SWEEP)
-    run_ids = {float(tau): last + i for i, tau in enumerate(TAUS_SWEEP, 1)}
     fitted_at = datetime.now(timezone.utc)
+    run_ids = dict(zip(map(float, TAUS_SWEEP), new_run_ids(fitted_at, len(TAUS_SWEEP)), strict=True))
     names = ("tau", "term", "beta", "beta_pilot", "variance", "std_error", "p_value", "p_value_pilot")
     runs = [dict(zip(names, r, strict=True), run_id=run_ids[r[0]], fitted_at=fitted_at, n_rows=int(fit["n"]))
             for r in fit["rows"]]
-    spark.createDataFrame([tuple(r[c] for c in saved.columns) for r in runs], saved.schema).write.mode("append").parquet(history)
+    spark.createDataFrame([tuple(r[c] for c in saved.columns) for r in runs], saved.schema).coalesce(1).write.mode("append").parquet(history)
     loaded = spark.read.schema(saved.schema).parquet(history)
     return coefficient_changes(latest_runs(saved.where(F.col("tau").isin(*run_ids))),
                                loaded.where(F.col("run_id").isin(*run_ids.values())))

@@ -20,6 +20,8 @@ from quantfit.schema import RAW_FIELDS
 _FIELD_THEN_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
 
 RECORD_WIDTH = len(RAW_FIELDS)
+#: Why a line is no record; the first that applies counts.
+REASONS = ("blank", "odd_quotes", "field_count")
 
 
 def split_fields(line: Column) -> Column:
