@@ -27,7 +27,9 @@ from pyspark.sql import types as T
 
 from quantfit.functions.stats import t_two_sided_p
 from quantfit.operators import sums as S
-from quantfit.session import checkpoint_root
+from quantfit.operators.design import dot
+from quantfit.operators.quantiles import interpolated_quantiles
+from quantfit.session import checkpoint_root, written
 from quantfit.operators.solver import (
     SingularDesignError, check_loss, dependent_columns, inverse, solve_any_rank, solve_quantile,
 )
@@ -444,6 +446,51 @@ def global_fit(design: DataFrame, p: int, taus, by=(), names=None, max_rounds: i
             d.unpersist()
 
 
+def pilot_fits(pilot: DataFrame, p: int, taus, names=None, direct_rows: int = DIRECT_ROWS) -> list[dict]:
+    """Exact fits of a pilot ``(y, x)`` with bandwidths and pilot variances, one per level, whatever its size.
+
+    Pilots of up to ``direct_rows`` rows are solved in one task per level. Larger ones are solved in
+    bands, and everything else about them comes from full-pilot sums. A singular design gives
+    ``beta`` null and an ``error`` that names the terms.
+    """
+    pilot = pilot.select("y", "x").persist()
+    try:
+        n = pilot.count()
+        if n <= direct_rows:
+            return [r.asDict() for r in exact_fits(pilot, p, taus, names=names, inference=True).collect()]
+        G = S.unpack(S.sufficient_sums(pilot, p, [], {}, None, path="arrow").collect(), p, [])["gram"]
+        dependent = dependent_columns(G, names)
+        if dependent:
+            return [{"tau": float(t), "n": n, "beta": None, "error": str(SingularDesignError(dependent))} for t in taus]
+        spread = pilot.agg(F.stddev_pop("y")).first()[0]
+        return [_pilot_inference(pilot, r.asDict(), G, spread) for r in
+                global_fit(pilot, p, taus, names=names, direct_rows=direct_rows).collect()]
+    finally:
+        pilot.unpersist()
+
+
+def _pilot_inference(pilot: DataFrame, fit: dict, G: np.ndarray, y_sd: float) -> dict:
+    """Bandwidth and sandwich variances of a pilot fit, as ``pilot_covariance`` has them, from sums over its rows."""
+    tau, n = fit["tau"], fit["n"]
+    r = F.col("y") - dot(F.col("x"), fit["beta"])
+    rows = pilot.select("x", F.when(F.abs(r) < S.SNAP * (1 + F.abs("y")), 0.0).otherwise(r).alias("r"))
+    out = {"tau": tau, "n": n, "beta": fit["beta"], "loss": fit["loss_sum"], "hs_h": None, "pilot_var": None, "error": None}
+    low, high = interpolated_quantiles(rows, "r", (0.25, 0.75), n)
+    try:
+        _, h = hall_sheather_h(n, tau, y_sd, high - low)
+    except ValueError as e:
+        return out | {"error": str(e)}
+    u = F.col("r") / h
+    density = rows.agg(F.sum(F.when(F.abs(u) <= 1, 0.75 * (1 - u * u)).otherwise(0.0))).first()[0] / (n * h)
+    if not density > 0:
+        return out | {"error": "pilot residual density at zero is 0; the bandwidth is too small"}
+    side = F.when(F.col("r") > 0, tau / density).otherwise((1 - tau) / density)
+    weighted = rows.select(F.lit(0.0).alias("y"), F.transform("x", lambda v: v * side).alias("x"))
+    meat = S.unpack(S.sufficient_sums(weighted, len(G), [], {}, None, path="arrow").collect(), len(G), [])["gram"]
+    outer = inverse(G)
+    return out | {"hs_h": h, "pilot_var": np.diag(outer @ meat @ outer).tolist()}
+
+
 def _union_all(frames) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -515,8 +562,8 @@ def fit_groups(df: DataFrame, p: int, taus, by, names=None, task_rows: int = 200
 
     Groups of at most ``task_rows`` rows are solved in one task each; larger
     groups (a hot shard or replicate) go through :func:`global_fit`, whose band
-    keeps every task bounded. Singular groups get ``beta = null``, or with ``any_rank`` a fit whose
-    dependent terms are 0; a singular group above ``task_rows`` raises an error.
+    keeps every task bounded. With ``any_rank`` singular groups get a fit whose dependent terms are 0.
+    Without it their ``beta`` is null, and a singular group above ``task_rows`` raises an error.
     """
     by = list(by)
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
@@ -526,6 +573,33 @@ def fit_groups(df: DataFrame, p: int, taus, by, names=None, task_rows: int = 200
     small = df.join(sizes.filter(F.col("_n") <= task_rows).select(*by), by)
     large = df.join(big_keys, by)
     small_fits = exact_fits(small, p, taus, by, names, any_rank=any_rank).select(*by, "tau", "n", "beta", "loss")
-    large_fits = global_fit(large, p, taus, by=by, names=names, direct_rows=task_rows).select(
-        *by, "tau", "n", "beta", F.col("loss_sum").alias("loss"))
-    return small_fits.unionByName(large_fits)
+    large_fits = [fit.select(*by, "tau", "n", "beta", F.col("loss_sum").alias("loss")) for fit in (
+        _fit_any_rank(large, p, taus, by, task_rows) if any_rank else
+        [global_fit(large, p, taus, by=by, names=names, direct_rows=task_rows)])]
+    return _union_all([small_fits, *large_fits])
+
+
+def dependent_terms(df: DataFrame, p: int, by) -> DataFrame:
+    """(by..., dependent): places of each group's terms that follow from earlier ones, by its summed Gram matrix."""
+    by = list(by)
+    sums = S.sufficient_sums(df, p, [], {}, None, by=by, path="arrow")
+    schema = T.StructType([df.schema[c] for c in by] + [T.StructField("dependent", T.ArrayType(T.IntegerType()))])
+
+    def judge(sums_of_group: pd.DataFrame) -> pd.DataFrame:
+        gram = S.unpack(sums_of_group.to_dict("records"), p, [])["gram"]
+        return pd.DataFrame([{c: sums_of_group[c].iloc[0] for c in by} | {"dependent": dependent_columns(gram)}], columns=schema.names)
+
+    return sums.where("quantity = 'gram'").groupBy(*by).applyInPandas(judge, schema)
+
+
+def _fit_any_rank(large: DataFrame, p: int, taus, by, task_rows: int) -> list[DataFrame]:
+    """Banded fits of groups of any rank; groups with the same dependent terms are fitted together without them."""
+    found = written(dependent_terms(large, p, by), "dependent-terms")
+    fits = []
+    for [dependent] in found.select("dependent").distinct().collect():
+        free = [k for k in range(p) if k not in dependent]
+        own = large.join(found.where(F.col("dependent") == F.lit(dependent).cast("array<int>")).select(*by), by)
+        fit = global_fit(own.select(*by, "y", F.array(*[F.col("x")[k] for k in free]).alias("x")), len(free), taus, by=by, direct_rows=task_rows)
+        places = [F.col("beta")[free.index(k)] if k in free else F.lit(0.0) for k in range(p)]
+        fits.append(fit.withColumn("beta", F.array(*places)))
+    return fits

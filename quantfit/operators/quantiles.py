@@ -10,6 +10,7 @@ many distinct values.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,3 +74,13 @@ def counted_quantiles(df: DataFrame, value: str, taus, by=(), accuracy: int = 10
     order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, 0)
     reached = counts.withColumn("_so_far", F.sum("count").over(order)).where(F.col("_so_far") >= F.col("_rank"))
     return reached.groupBy(*keys).agg(F.min("_v").alias("q")).drop("_rank")
+
+
+def interpolated_quantiles(df: DataFrame, value: str, shares, n: int) -> list[float]:
+    """Quantiles interpolated between neighbours in the order of all ``n`` values."""
+    places = [share * (n - 1) for share in shares]
+    ranks = sorted({min(n, math.floor(at) + side) for at in places for side in (1, 2)})
+    found = counted_quantiles(df, value, [(rank - 0.5) / n for rank in ranks]).orderBy("tau").collect()
+    held = {rank: r["q"] for rank, r in zip(ranks, found, strict=True)}
+    below = [(held[math.floor(at) + 1], held[min(n, math.floor(at) + 2)], at - math.floor(at)) for at in places]
+    return [low + part * (high - low) for low, high, part in below]

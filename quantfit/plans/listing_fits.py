@@ -226,7 +226,7 @@ def fit_design(spark: SparkSession, d: DataFrame, spec: DesignSpec, taus, names=
     times, rows = 1, d.count() if widen else 0
     while True:
         pilot = smallest_by(d, "u", lambda n, times=times: pilot_size(n) * times, tie=("listing_id",)).select("y", "x")
-        fits = {r["tau"]: r for r in qf.exact_fits(pilot, spec.p, taus, names=terms, inference=True).collect()}
+        fits = {r["tau"]: r for r in qf.pilot_fits(pilot, spec.p, taus, terms)}
         singular = [fits[t]["error"] for t in taus if t in fits and fits[t]["beta"] is None]
         if not singular or not fits[taus[0]]["n"] < rows:
             break

@@ -13,7 +13,7 @@ from quantfit.operators import encode as enc
 from quantfit.operators import fit as qf
 from quantfit.operators.design import design, dot, learn_spec
 from quantfit.operators.model_rows import model_rows
-from quantfit.operators.quantiles import counted_quantiles
+from quantfit.operators.quantiles import interpolated_quantiles
 from quantfit.operators.solver import SingularDesignError
 from quantfit.plans.listing_fits import PILOT_SEED, model_tables
 from quantfit.plans.tables import spread, table
@@ -30,16 +30,6 @@ def rarest_level(encoding: enc.Encoding, counts: dict[tuple[str, str], int]) ->
     return F.least(*shares)
 
 
-def interpolated(df: DataFrame, value: str, shares, n: int) -> list[float]:
-    """Quantiles interpolated between neighbours in the order of all ``n`` values."""
-    places = [share * (n - 1) for share in shares]
-    ranks = sorted({min(n, math.floor(at) + side) for at in places for side in (1, 2)})
-    found = counted_quantiles(df, value, [(rank - 0.5) / n for rank in ranks]).orderBy("tau").collect()
-    held = {rank: r["q"] for rank, r in zip(ranks, found, strict=True)}
-    below = [(held[math.floor(at) + 1], held[min(n, math.floor(at) + 2)], at - math.floor(at)) for at in places]
-    return [low + part * (high - low) for low, high, part in below]
-
-
 def fit_rare_levels(listings: DataFrame, tau: float, out_dir: str, keep_top: float = 0.9, least_rows: int = 50) -> DataFrame:
     """Pilot-and-one-step fit with levels kept up to a cumulative share of ``keep_top``; the model is saved.
 
@@ -63,7 +53,7 @@ def fit_rare_levels(listings: DataFrame, tau: float, out_dir: str, keep_top: flo
         levels = dict(pilot.select(F.posexplode("x").alias("at", "v")).groupBy("at").agg(F.sum("v")).collect())
         pilot_rows = [int(levels[i]) if i > len(spec.numeric) else start["n"] for i in range(spec.p)]
         left = d.select((F.col("y") - dot(F.col("x"), start["beta"])).alias("residual"))
-        low, high = interpolated(left, "residual", (0.25, 0.75), n)
+        low, high = interpolated_quantiles(left, "residual", (0.25, 0.75), n)
         _, h = qf.hall_sheather_h(start["n"], tau, d.agg(F.stddev_pop("y")).first()[0], high - low)
         step = qf.one_step(d.select("y", "x"), spec.p, [tau], {tau: start["beta"]}, {tau: h}, names=spec.terms)
     finally:

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quantfit.operators import fit as qf
 from quantfit.operators import sums as S
@@ -157,3 +158,36 @@ def test_global_fit_solves_oversized_bands_one_level_down(spark):
         assert out[tau]["below"] <= n * tau <= out[tau]["at_or_below"]
     with pytest.raises(RuntimeError, match="exceeds"):
         qf.global_fit(d, 3, [0.3], direct_rows=0, band_budget=1500, max_depth=1).collect()
+
+
+def test_large_pilots_are_solved_in_bands(spark):
+    rng = np.random.default_rng(11)
+    x = np.column_stack([np.ones(4000), rng.normal(size=4000), rng.integers(0, 2, 4000)])
+    y = x @ [1.0, 2.0, -1.0] + rng.standard_t(4, 4000)
+    pilot = spark.createDataFrame([(float(v), row.tolist()) for v, row in zip(y, x)], "y double, x array<double>").repartition(4)
+    direct, banded = (qf.pilot_fits(pilot, 3, [0.5, 0.9], ["a", "b", "c"], direct_rows=limit) for limit in (5000, 500))
+    for one, two in zip(*(sorted(fits, key=lambda r: r["tau"]) for fits in (direct, banded))):
+        assert two["loss"] == pytest.approx(one["loss"], rel=1e-9) and two["n"] == 4000
+        assert two["hs_h"] == pytest.approx(one["hs_h"]) and two["pilot_var"] == pytest.approx(one["pilot_var"])
+    doubled = pilot.select("y", F.concat("x", F.array(F.col("x")[1])).alias("x"))
+    for limit in (5000, 500):
+        [fit] = qf.pilot_fits(doubled, 4, [0.5], ["a", "b", "c", "again"], direct_rows=limit)
+        assert fit["beta"] is None and fit["error"].endswith(": again")
+
+
+def test_large_singular_groups_are_fitted(spark):
+    rng = np.random.default_rng(12)
+    rows = []
+    for group, size in (("full", 1500), ("flat", 1500), ("twice", 900), ("small", 40)):
+        x = np.column_stack([np.ones(size), rng.normal(size=size), rng.normal(size=size), rng.integers(0, 2, size)])
+        if group == "flat":
+            x[:, 3] = 1
+        if group in ("twice", "small"):
+            x[:, 2] = 3 * x[:, 1]
+        rows += [(group, float(v), row.tolist()) for v, row in zip(x @ [1, 2, 0.5, -1] + rng.normal(size=size), x)]
+    df = spark.createDataFrame(rows, "g string, y double, x array<double>")
+    whole, split = ({r["g"]: r for r in qf.fit_groups(df, 4, [0.25], ["g"], task_rows=limit, any_rank=True).collect()} for limit in (10_000, 500))
+    assert whole.keys() == split.keys()
+    for g, r in whole.items():
+        assert split[g]["loss"] == pytest.approx(r["loss"]) and split[g]["beta"] == pytest.approx(r["beta"], abs=1e-6)
+    assert split["flat"]["beta"][3] == 0 and split["twice"]["beta"][2] == 0

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quantfit.functions.stats import f_upper_p, t_quantile, t_two_sided_p
 from quantfit.operators.clean import clean_listing_fields
 from quantfit.operators.model_rows import MODEL_COLUMNS, complete_cases, with_log_response
+from quantfit.operators.quantiles import interpolated_quantiles
 from quantfit.operators.solver import check_loss, inverse, solve_quantile
 from quantfit.plans import exports, inference, rare_levels, seasons
 from quantfit.plans.listing_fits import fit_quantiles
@@ -119,4 +120,4 @@ def test_pilot_holds_every_rare_level(spark, sf001, tmp_path, monkeypatch):
 def test_interpolated_quantiles(spark):
     values = pd.Series(np.random.default_rng(2).normal(size=1001))
     df = spark.createDataFrame(values.to_frame("v"))
-    assert rare_levels.interpolated(df, "v", (0.25, 0.61, 1.0), 1001) == pytest.approx(np.quantile(values, (0.25, 0.61, 1.0)).tolist())
+    assert interpolated_quantiles(df, "v", (0.25, 0.61, 1.0), 1001) == pytest.approx(np.quantile(values, (0.25, 0.61, 1.0)).tolist())
