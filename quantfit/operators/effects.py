@@ -182,8 +182,10 @@ def fit_with_effects(rows: DataFrame, p: int, tau: float, columns, tolerance: fl
             effects[column] = written(effects[column].join(moves, "level").select(
                 "level", (F.col("effect") + length * F.col("step")).alias("effect")), "effects")
             log.info("effects fit: step %d, loss %.6g, gap %.2g", turn, facts["loss"], facts["gap"])
-            close = facts["gap"] <= tolerance * facts["loss"]  # until then, rough steps will do
-            settled = settled + 1 if along[0] - along[best] <= (tolerance / 5 if close else 0.01) * abs(along[0]) else 0
+            close = facts["gap"] <= tolerance * facts["loss"]
+            # A joint step need not settle at every width, but columns fitted in turn must.
+            enough = tolerance / 5 if close or len(columns) > 1 else 0.01
+            settled = settled + 1 if along[0] - along[best] <= enough * abs(along[0]) else 0
             if settled == len(columns):
                 if close:
                     break
