@@ -56,6 +56,34 @@ def test_repeated_and_missing_ids_lose_no_text(documents):
     assert {r["text"] for r in whole.collect()} == {"first text", "second text", "no id", "another"}
 
 
+def test_later_batches_are_compared_with_earlier_ones(documents, spark, scratch):
+    """Made-up batches that arrive one after the other."""
+    batches = [[(1, "first text"), (2, "second text"), (3, "second  text"), (4, None)],
+               [(11, "first   text, "), (12, "first     text"), (13, "new text"), (14, "new text "), (15, " ")],
+               [(21, "newtext"), (22, "another")]]
+    expected = [{1: 1, 2: 3, 3: 3, 4: 4}, {11: 11, 12: 1, 13: 14, 14: 14, 15: 4}, {21: 14, 22: 22}]
+    for i, (batch, keep) in enumerate(zip(batches, expected, strict=True)):
+        path = f"{scratch}/batch {i}"
+        documents(*batch).write.parquet(path)
+        for _ in range(2):  # repeating a batch changes no verdict
+            got = exact_dedup.exact_duplicates(spark.read.parquet(path), state_dir=f"{scratch}/state")
+            assert {r["doc_id"]: r["keep_id"] for r in got.collect()} == keep
+    left = exact_dedup.drop_exact_duplicates(spark.read.parquet(f"{scratch}/batch 1"), state_dir=f"{scratch}/state")
+    assert {r["doc_id"] for r in left.collect()} == {11, 14}
+    with pytest.raises(ValueError, match="files"):
+        exact_dedup.exact_duplicates(documents((1, "first text")), state_dir=f"{scratch}/state")
+
+
+def test_earlier_texts_are_compared_in_full(documents, spark, scratch, monkeypatch):
+    monkeypatch.setattr(exact_dedup.F, "sha2", lambda text, bits: F.substring(F.md5(text), 1, 0))  # all digests collide
+    keep = []
+    for i, batch in enumerate([[(1, "first text"), (2, "firsttext")], [(11, "first  text"), (12, "other"), (13, "other ")]]):
+        documents(*batch).write.parquet(f"{scratch}/{i}")
+        got = exact_dedup.exact_duplicates(spark.read.parquet(f"{scratch}/{i}"), state_dir=f"{scratch}/state")
+        keep.append({r["doc_id"]: r["keep_id"] for r in got.collect()})
+    assert keep == [{1: 1, 2: 1}, {11: 1, 12: 13, 13: 13}]
+
+
 def slow_fingerprint(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + n]) for i in range(max(1, len(words) - n + 1))] if words else []
