@@ -79,7 +79,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, from its text and its site."""
     docs = table(spark, data_dir, "documents")
-    return quality.judge_quality(docs, quality.fit_form_model(docs, table(spark, data_dir, "labels")))
+    return quality.judge_quality(docs, quality.fit_quality_model(docs, table(spark, data_dir, "labels")))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

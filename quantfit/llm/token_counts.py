@@ -43,11 +43,15 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 class WordCounts(dict):
-    """Pieces per word, worked out when first asked for; ``most`` words are remembered at a time."""
+    """Pieces per word, worked out when first asked for.
 
-    def __init__(self, vocabulary: Vocabulary, most: int = 500_000):
+    At most ``most`` words of up to ``longest`` characters are remembered at a time: longer ones,
+    such as whole texts in scripts without spaces, hardly ever return.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, most: int = 500_000, longest: int = 40):
         super().__init__()
-        self.most, self.by_bytes = most, vocabulary.by_bytes
+        self.most, self.longest, self.by_bytes = most, longest, vocabulary.by_bytes
         self.unknown = vocabulary.worst - UNKNOWN_PENALTY
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary.pieces:
@@ -55,9 +59,11 @@ class WordCounts(dict):
         self.automaton.make_automaton()
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = n = self.best_count(SPACE + word)
+        n = self.best_count(SPACE + word)
+        if len(word) <= self.longest:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = n
         return n
 
     def best_count(self, text: str) -> int:
