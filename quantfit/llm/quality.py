@@ -16,10 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -106,20 +104,24 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = 20_00
     chosen = (labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id").select("label", "text")
-    rows = stored(per_text(texts, "form array<double>, held array<string>",
-                           lambda text, hashes: (form(text), list(map(str, hashes.buckets(text))))), "labelled")
-    shares = rows.agg(F.count("*"), F.sum("label")).first()
-    if not shares[0] or shares[1] in (0, shares[0]):
-        return QualityModel(0.0 if not shares[0] else 5.0 if shares[1] else -5.0, np.zeros(len(FEATURES)), np.zeros(BUCKETS))
-    # Words weigh by their share of a text's length as a vector; measures of form by their spread.
-    words = CountVectorizerModel.from_vocabulary(list(map(str, range(BUCKETS))), inputCol="held", outputCol="counts")
-    steps = [words, Normalizer(inputCol="counts", outputCol="words"), StandardScaler(inputCol="measures", outputCol="scaled"),
-             VectorAssembler(inputCols=["scaled", "words"], outputCol="features"),
-             LogisticRegression(maxIter=30, regParam=1e-4, standardization=False)]
-    fitted = Pipeline(stages=steps).fit(rows.select("label", "held", array_to_vector("form").alias("measures"))).stages
-    weights, spread = fitted[-1].coefficients.toArray(), fitted[2].std.toArray()
-    scaled = np.divide(weights[:len(FEATURES)], spread, out=np.zeros(len(FEATURES)), where=spread > 0)
-    return QualityModel(float(fitted[-1].intercept), scaled, weights[len(FEATURES):])
+    rows = stored(per_text(texts, "form array<double>, held array<bigint>",
+                           lambda text, hashes: (form(text), hashes.buckets(text).tolist())), "labelled")
+    n, good, *spread = rows.agg(F.count("*"), F.sum("label"), *[F.stddev(F.get("form", F.lit(i))) for i in range(len(FEATURES))]).first()
+    if not n or good in (0, n):
+        return QualityModel(0.0 if not n else 5.0 if good else -5.0, np.zeros(len(FEATURES)), np.zeros(BUCKETS))
+    spread = np.array([s or np.inf for s in spread])
+
+    def vector(measures, held):
+        """Measures of form by their spread, then words by their share of the text's length as a vector."""
+        at = np.concatenate([np.arange(len(FEATURES)), np.array(held, np.int64) + len(FEATURES)])
+        values = np.concatenate([np.array(measures) / spread, np.full(len(held), max(1, len(held)) ** -0.5)])
+        return SparseVector(len(FEATURES) + BUCKETS, at, values)
+
+    # Made in Python, as assembled vectors carry a name for each of their thousands of features through every plan.
+    vectors = rows.select("label", F.udf(vector, VectorUDT())("form", "held").alias("features"))
+    fitted = LogisticRegression(maxIter=30, regParam=1e-4, standardization=False).fit(vectors)
+    weights = fitted.coefficients.toArray()
+    return QualityModel(float(fitted.intercept), weights[:len(FEATURES)] / spread, weights[len(FEATURES):])
 
 
 def log_odds(p: Column) -> Column:
