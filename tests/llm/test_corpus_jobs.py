@@ -254,8 +254,22 @@ def test_ordinary_paragraphs_come_from_texts_that_end_with_a_newline(documents,
     kept = {}
     monkeypatch.setattr(licences, "stored", lambda df, name: kept.setdefault(name, df.persist()))
     licences.fit_licence_model(documents(*((i, prose(rng, 8) + "\n" + prose(rng, 8) + "\n\n") for i in range(60))))
-    held_out = Counter(r["held_out"] for r in kept["ordinary-paragraphs"].collect())
-    assert sum(held_out.values()) == 60 and min(held_out[True], held_out[False]) > 10
+    held_out = Counter()
+    for r in kept["ordinary-paragraphs"].collect():
+        held_out[r["held_out"]] += r["n"]
+    assert sum(held_out.values()) == 120 and min(held_out[True], held_out[False]) > 20
+
+
+def test_every_ordinary_paragraph_counts_for_the_alarm_threshold(spark, documents):
+    terms = licences.notice_terms([["under", "the", "license"]])
+    docs = documents((1, "out of the blue\nunder the bridge\nunder the bridge\n\nthe license"), (2, "under the bridge"), (3, None))
+    found = Counter()
+    for r in licences.ordinary_paragraphs(docs, terms).collect():
+        found[tuple(r["evidence"])] += r["n"]
+    assert found == {("the",): 1, ("the", "under", "under the"): 3}
+    alarms = spark.createDataFrame([(0.2, 990), (0.7, 8), (0.9, 2)], "p double, n long")
+    assert licences.alarm_threshold(alarms, 1000, 0.01) == 0.5
+    assert licences.alarm_threshold(alarms, 1000, 0.001) == 0.9
 
 
 def test_licence_notices_are_found_and_prose_is_not(spark, documents):
