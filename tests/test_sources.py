@@ -2,8 +2,11 @@ import math
 import os
 import zipfile
 
+from pyspark.sql import functions as F
 
+from quantfit.plans.tables import spread
 from quantfit.schema import LISTINGS_SCHEMA
+from quantfit.session import settings
 from quantfit.sources.archives import read_zip_lines
 from quantfit.sources.csv import read_typed_csv, write_csv
 
@@ -39,3 +42,15 @@ def test_listings_csv_round_trip_keeps_odd_values(spark, scratch):
         return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
 
     assert sorted(map(key, back.collect()), key=repr) == sorted(map(key, df.collect()), key=repr)
+
+
+def test_a_table_of_one_row_group_is_spread_over_tasks(spark, scratch):
+    path = f"{scratch}/one"
+    spark.range(0, 40_000, 1, 1).selectExpr("id", "sha2(cast(id as string), 256) as line").write.parquet(path)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000", "spark.sql.files.openCostInBytes": "1"}):
+        df = spark.read.parquet(path)
+        assert df.rdd.getNumPartitions() > 8
+        sizes = [r["count"] for r in spread(df, task_rows=2000).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 40_000 and max(sizes) < 3000
+        even = df.repartition(20)
+        assert spread(even, task_rows=2000) is even
