@@ -191,3 +191,19 @@ def test_large_singular_groups_are_fitted(spark):
     for g, r in whole.items():
         assert split[g]["loss"] == pytest.approx(r["loss"]) and split[g]["beta"] == pytest.approx(r["beta"], abs=1e-6)
     assert split["flat"]["beta"][3] == 0 and split["twice"]["beta"][2] == 0
+
+
+def test_tasks_of_a_large_fit_hold_a_bounded_band(spark, monkeypatch):
+    from quantfit.operators.solver import check_loss, solve_quantile
+
+    monkeypatch.setattr(qf, "DIRECT_VALUES", 3200)
+    rng = np.random.default_rng(5)
+    n = 12_000
+    X = np.column_stack([np.ones(n), rng.normal(size=n), rng.exponential(size=n), rng.integers(0, 2, n)])
+    y = X @ [0.5, 1.5, -1.0, 0.3] + rng.standard_t(3, n)
+    d = spark.createDataFrame([(float(b), a.tolist()) for a, b in zip(X, y)], "y double, x array<double>").repartition(5)
+    # A band of 3 (n p)^(2/3) rows would hold 3,962 of them; one level has to do with 800.
+    out = {r["tau"]: r for r in qf.global_fit(d, 4, [0.3, 0.8], max_depth=1).collect()}
+    for tau in (0.3, 0.8):
+        _, r = solve_quantile(X, y, tau)
+        assert out[tau]["loss_sum"] == pytest.approx(check_loss(r, tau).sum(), rel=1e-9)
