@@ -207,3 +207,17 @@ def test_tasks_of_a_large_fit_hold_a_bounded_band(spark, monkeypatch):
     for tau in (0.3, 0.8):
         _, r = solve_quantile(X, y, tau)
         assert out[tau]["loss_sum"] == pytest.approx(check_loss(r, tau).sum(), rel=1e-9)
+
+
+def test_tasks_of_a_wide_pilot_hold_bounded_values(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = np.column_stack([np.ones(4000), rng.normal(size=4000), rng.normal(size=4000)])
+    y = x @ [1.0, 2.0, -1.0] + rng.standard_t(4, 4000)
+    pilot = spark.createDataFrame([(float(v), row.tolist()) for v, row in zip(y, x)], "y double, x array<double>").repartition(4)
+    [whole] = qf.pilot_fits(pilot, 3, [0.3])
+    solved, exact_fits = [], qf.exact_fits
+    monkeypatch.setattr(qf, "DIRECT_VALUES", 2400)
+    monkeypatch.setattr(qf, "exact_fits", lambda df, *args, **kw: solved.append(df.count()) or exact_fits(df, *args, **kw))
+    [fit] = qf.pilot_fits(pilot, 3, [0.3])
+    assert max(solved, default=0) < 1000  # about 800 rows of three terms
+    assert fit["loss"] == pytest.approx(whole["loss"], rel=1e-9) and fit["hs_h"] == pytest.approx(whole["hs_h"], rel=1e-3)
