@@ -26,6 +26,9 @@ from quantfit.sources import exports as ex
 
 log = logging.getLogger(__name__)
 
+#: Export lines to a task, about, where their fields are kept for several passes.
+CACHED_LINES = 10_000
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "export_lines"))
@@ -173,8 +176,11 @@ def clean_lines(lines: DataFrame):
 
 
 def write_clean_exports(lines: DataFrame, out_dir: str) -> dict:
-    """Write the clean table and the rejects under ``out_dir``; returns paths and counts."""
-    classified = ex.classify_lines(lines).persist()
+    """Write the clean table and the rejects under ``out_dir``; returns paths and counts.
+
+    Lines are split once; what the later passes read of them is kept, in parts of about ``CACHED_LINES``.
+    """
+    classified = ex.outcomes(ex.classify_lines(spread(lines, CACHED_LINES))).persist()
     try:
         rec = ex.named_fields(ex.records(classified), KEPT_FIELDS)
         clean_path, reject_path = f"{out_dir}/listings", f"{out_dir}/rejects"
@@ -193,7 +199,7 @@ def write_clean_exports(lines: DataFrame, out_dir: str) -> dict:
 def clean_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean all export lines into the 48-column listing table; rejects are written beside it."""
     out = out_dir or scratch_path(spark, "clean_exports")
-    result = write_clean_exports(_lines(spark, data_dir), out)
+    result = write_clean_exports(table(spark, data_dir, "export_lines"), out)
     return spark.read.parquet(result["listings"])
 
 
@@ -206,7 +212,7 @@ def level_counts_exports(spark: SparkSession, data_dir: str, out_dir: str | None
     written once and read back, so the complete-case filter runs on stored
     columns instead of being pushed into (and repeating) the cleaning rules.
     """
-    cleaned = write_clean_exports(_lines(spark, data_dir), out_dir or scratch_path(spark, "clean_exports"))
+    cleaned = write_clean_exports(table(spark, data_dir, "export_lines"), out_dir or scratch_path(spark, "clean_exports"))
     exported = enc.level_counts(model_rows(spark.read.parquet(cleaned["listings"])), CATEGORICAL_PREDICTORS)
     listed = enc.level_counts(model_rows(table(spark, data_dir, "listings")), CATEGORICAL_PREDICTORS)
     return enc.level_share_shift(exported, listed, "exports", "listings")

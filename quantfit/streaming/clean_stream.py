@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantfit.operators.clean import clean_listing_fields
+from quantfit.plans.exports import CACHED_LINES
+from quantfit.plans.tables import spread
 from quantfit.schema import EXPORT_LINES_SCHEMA, KEPT_FIELDS
 from quantfit.sources import exports as ex
 
@@ -27,7 +29,7 @@ def start_clean_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
     lines = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = ex.classify_lines(batch).persist()
+        classified = ex.outcomes(ex.classify_lines(spread(batch, CACHED_LINES))).persist()
         try:
             rec = ex.named_fields(ex.records(classified), KEPT_FIELDS)
             clean_listing_fields(rec).write.mode("overwrite").parquet(f"{out_dir}/listings/batch={batch_id}")

@@ -54,3 +54,19 @@ def test_a_table_of_one_row_group_is_spread_over_tasks(spark, scratch):
         assert sum(sizes) == 40_000 and max(sizes) < 3000
         even = df.repartition(20)
         assert spread(even, task_rows=2000) is even
+
+
+def test_cached_export_lines_are_dealt_in_small_parts(spark, scratch, monkeypatch):
+    from quantfit.plans import exports
+    from quantfit.schema import RAW_FIELDS
+
+    monkeypatch.setattr(exports, "CACHED_LINES", 100)
+    record = ",".join("1" for _ in RAW_FIELDS)
+    lines = spark.range(1, 4001, numPartitions=1).select(
+        F.col("id").alias("line_id"), F.lit("a").alias("archive"), F.col("id").alias("line_no"), F.current_timestamp().alias("received_at"),
+        F.when(F.col("id") % 10 == 0, "1,2").otherwise(record).alias("line"))
+    done = exports.write_clean_exports(lines, f"{scratch}/out")
+    assert (done["records"], done["reasons"]) == (3599, {"records": 3599, "field_count": 400})
+    parts = spark.read.parquet(done["listings"]).groupBy(F.input_file_name()).count()
+    assert parts.agg(F.max("count")).first()[0] <= 200
+    assert {r["n_fields"] for r in spark.read.parquet(done["rejects"]).collect()} == {2}
